@@ -71,3 +71,17 @@ def read_parquet_if_exists(
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists, on whatever file system its URI names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds the ``_SUCCESS`` marker that Spark's output
+    committer writes once every file of a job is in place."""
+    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
