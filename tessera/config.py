@@ -81,6 +81,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (none when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds the ``_SUCCESS`` marker that Spark's output
     committer writes once every file of a job is in place."""

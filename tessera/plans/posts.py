@@ -7,11 +7,14 @@ row when ``geo`` equals ``city`` exactly; null keys never match.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.config import broadcast_if_small, new_work_path
+from tessera.config import broadcast_if_small, is_complete, new_work_path
 from tessera.functions.timeutil import seconds_between, utc_day
+from tessera.operators import incremental as inc
 from tessera.operators import lookup as lk
 from tessera.operators.dedup import first_per_key
 from tessera.operators.ordering import top_n
@@ -206,3 +209,91 @@ def tweets_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = read_table(spark, tables_dir, "tweets")
     from_arrays, _ = json_roundtrip(spark, posts, new_work_path(spark, "tweets-json"))
     return from_arrays
+
+
+# ---------------------------------------------------------------------------
+# Batches of the feed by day of receipt
+
+
+def receipt_days(posts: DataFrame) -> list[str]:
+    """The UTC days of receipt present in ``posts``, ascending (one small
+    value per day reaches the driver)."""
+    days = posts.select(utc_day(F.col("received_at")).alias("d")).distinct().orderBy("d").collect()
+    return [r["d"].isoformat() for r in days]
+
+
+def received_on(posts: DataFrame, day: str) -> DataFrame:
+    """Posts received on the UTC day ``day`` (ISO date), as a range on the raw
+    timestamp so the filter reaches the file scan."""
+    start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+    lo = int(start.timestamp()) * 1_000_000
+    hi = lo + 86_400_000_000
+    ts = F.col("received_at")
+    return posts.where((ts >= F.timestamp_micros(F.lit(lo))) & (ts < F.timestamp_micros(F.lit(hi))))
+
+
+def count_by_state_in_batches(
+    spark: SparkSession, tables_dir: str, store: str, stop_after: int | None = None
+) -> DataFrame:
+    """Maintain per-state post counts under ``store`` by merging one day of
+    receipt at a time; committed days are never merged again.  Returns the
+    stored counts."""
+    posts, cities = _inputs(spark, tables_dir)
+    counts = inc.CountStore(spark, store, ["state"], "state string, count bigint")
+
+    def merge(day: str) -> None:
+        batch = received_on(posts, day)
+        counts.merge(day, lk.count_by_lookup(batch, cities, "geo", "city", ["state"]))
+
+    inc.apply_batches(spark, store, receipt_days(posts), merge, stop_after, skip=counts.seen)
+    return counts.table()
+
+
+def tweets_by_state_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-state counts built batch by batch in a new store."""
+    return count_by_state_in_batches(spark, tables_dir, new_work_path(spark, "state-counts"))
+
+
+STORED_POSTS_SCHEMA = TWEETS_SCHEMA + ", day date"
+
+
+def upsert_posts_by_day(
+    spark: SparkSession, tables_dir: str, store: str, stop_after: int | None = None
+) -> DataFrame:
+    """Maintain a post table under ``store`` (one row per ``tweet_id``,
+    partitioned by UTC day written) by merging one day of receipt at a time:
+    new ids are inserted with their first delivery of the batch, stored ids
+    are left alone.  Returns the stored table."""
+    posts = read_table(spark, tables_dir, "tweets")
+    table = f"{store}/posts"
+
+    def merge(day: str) -> None:
+        batch = dedup_posts(received_on(posts, day)).withColumn("day", utc_day(F.col("created_at")))
+        inc.insert_new(table, spark, batch, "tweet_id", "day", STORED_POSTS_SCHEMA)
+
+    inc.apply_batches(spark, store, receipt_days(posts), merge, stop_after)
+    if not is_complete(spark, table):
+        return spark.createDataFrame([], STORED_POSTS_SCHEMA)
+    return spark.read.schema(STORED_POSTS_SCHEMA).parquet(table)
+
+
+def tweets_daily_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The post table built by daily merges in a new store."""
+    return upsert_posts_by_day(spark, tables_dir, new_work_path(spark, "posts-by-day"))
+
+
+def count_by_state_from_stream(
+    spark: SparkSession, source: str, cities: DataFrame, work: str, files_per_batch: int = 4
+) -> DataFrame:
+    """Keep per-state counts of the post files arriving under ``source`` up to
+    date with a streaming query whose state and progress live under
+    ``work``; process what has arrived and return the current counts.
+    Calling it again with the same ``work`` continues where it stopped."""
+    from tessera.streaming.state_counts import latest_counts, start_counts_by_lookup
+
+    query = start_counts_by_lookup(
+        spark, source, TWEETS_SCHEMA, cities, "geo", "city", ["state"],
+        checkpoint=f"{work}/checkpoint", output=f"{work}/output", files_per_batch=files_per_batch,
+    )
+    query.awaitTermination()
+    return latest_counts(spark, f"{work}/output", "state string, count bigint")
