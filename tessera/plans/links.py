@@ -248,3 +248,30 @@ def pagerank_standard_converged(spark: SparkSession, tables_dir: str) -> DataFra
     (at most 100 rounds), with the number of rounds run."""
     run = rank_links(spark, tables_dir, mode=pr.STANDARD, rounds=100, tolerance=1e-6)
     return run.ranks().select("node", "rank", F.lit(run.last_round).alias("rounds"))
+
+
+# Jobs whose result is also written as plain SQL in sql/<name>.sql (job name
+# -> file name); the tests compare the two.
+REFERENCE_SQL = {
+    "adjacency_from_lines": "adjacency_rows",
+    "adjacency_to_edges": "line_edges",
+    "adjacency_merge_by_source": "merged_adjacency",
+    "node_count": "line_count",
+    "node_degrees": "node_degrees",
+    "dangling_nodes": "dangling_nodes",
+    "target_only_nodes": "target_only_nodes",
+    "link_lines_quality": "line_quality",
+    "rank_init": "start_ranks",
+    "rank_join": "rank_pairs",
+    "rank_contributions": "first_contributions",
+    "rank_inflow": "first_inflow",
+    "rank_step": "first_step",
+    "pagerank": "ranks_after_30_rounds",
+    "pagerank_resume": "ranks_after_30_rounds",
+    "pagerank_trace": "rank_history",
+    "pagerank_rank_mass": "rank_mass_by_round",
+    "pagerank_vanished_nodes": "vanished_nodes",
+    "pagerank_top_nodes": "top_ranked",
+    "ranks_sorted": "ranks_in_node_order",
+    "ranks_preview": "first_ranks_in_node_order",
+}

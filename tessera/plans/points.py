@@ -228,3 +228,18 @@ def kmeans_model_persist(spark: SparkSession, tables_dir: str, k: int = K) -> Da
     with cached(points):
         save_model(km.fit(points, k, SEED), folder)
     return load_and_assign(spark, folder, points).select("line_id", "prediction")
+
+
+# Jobs whose result is also written as plain SQL in sql/<name>.sql (job name
+# -> file name); the tests compare the two.
+REFERENCE_SQL = {
+    "parse_libsvm_points": "valid_points",
+    "point_lines_rejected": "rejected_lines",
+    "libsvm_dimension": "libsvm_counts",
+    "points_preview": "first_points_preview",
+    "duplicate_points": "repeated_vectors",
+    "kmeans_assign": "nearest_of_first_two",
+    "kmeans_cost": "cost_of_first_two",
+    "silhouette_by_label": "silhouette_of_labels",
+    "silhouette_of_assignment": "silhouette_of_first_two",
+}

@@ -297,3 +297,27 @@ def count_by_state_from_stream(
     )
     query.awaitTermination()
     return latest_counts(spark, f"{work}/output", "state string, count bigint")
+
+
+# Jobs whose result is also written as plain SQL in sql/<name>.sql (job name
+# -> file name); the tests compare the two.
+REFERENCE_SQL = {
+    "tweets_by_state": "posts_per_state",
+    "tweets_by_state_sql": "posts_per_state",
+    "tweets_by_state_incremental": "posts_per_state",
+    "tweets_lookup_join": "posts_with_state",
+    "tweets_lookup_join_sql": "posts_with_state",
+    "tweet_views": "all_posts",
+    "tweets_json_roundtrip": "all_posts",
+    "tweets_by_geo": "posts_per_raw_city",
+    "tweets_preview": "first_posts",
+    "city_states_preview": "first_lookup_rows",
+    "tweets_unmatched": "unmatched_posts",
+    "lookup_duplicate_cities": "repeated_cities",
+    "tweets_dedup": "first_deliveries",
+    "tweets_daily_upsert": "stored_posts_by_day",
+    "tweets_by_state_dedup": "distinct_posts_per_state",
+    "tweets_by_state_distinct_users": "authors_per_state",
+    "tweets_by_state_daily": "posts_per_state_and_day",
+    "top_cities_by_tweets": "top_cities",
+}
