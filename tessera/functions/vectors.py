@@ -28,8 +28,16 @@ def centres_literal(centres: Sequence[Sequence[float]]) -> Column:
 
 
 def distances_to(features: Column, centres: Sequence[Sequence[float]]) -> Column:
-    """Array of squared distances from ``features`` to each centre."""
-    return F.transform(centres_literal(centres), lambda c: squared_distance(features, c))
+    """Array of squared distances from ``features`` to each centre.
+
+    ``features`` enters as an argument (repeated once per centre) rather than
+    inside the lambda body, where it would be evaluated once per centre.
+    """
+    return F.zip_with(
+        centres_literal(centres),
+        F.array_repeat(features, len(centres)),
+        lambda c, x: squared_distance(x, c),
+    )
 
 
 def nearest(features: Column, centres: Sequence[Sequence[float]]) -> Column:

@@ -129,8 +129,8 @@ def line_quality(lines: DataFrame, line_col: str = "line", sep: str = " ") -> Da
         "copies",
         (F.col("text") == "").alias("blank"),
         (F.size(links) == 0).alias("no_links"),
-        F.size(F.filter(links, lambda t: t == "")).alias("empty_tokens"),
-        F.size(F.filter(links, lambda t: t == node)).alias("self_tokens"),
+        (F.size(links) - F.size(F.array_remove(links, ""))).alias("empty_tokens"),
+        (F.size(links) - F.size(F.array_remove(links, node))).alias("self_tokens"),
         F.col("text").contains("\t").alias("tab"),
         F.col("text").contains("\r").alias("cr"),
     )

@@ -189,7 +189,9 @@ def silhouette(assigned: DataFrame, cluster_col: str = "prediction", features_co
     ).select(
         "_n",
         F.when(F.col("_n") > 1, F.element_at("_D", F.col("_i")) * F.col("_n") / (F.col("_n") - 1)).alias("_a"),
-        F.array_min(F.transform("_D", lambda d, j: F.when(j + 1 != F.col("_i"), d))).alias("_b"),
+        F.array_min(
+            F.concat(F.slice("_D", 1, F.col("_i") - 1), F.slice("_D", F.col("_i") + 1, F.lit(len(ids)) - F.col("_i")))
+        ).alias("_b"),
     )
     top = F.greatest("_a", "_b")
     s = F.when(F.col("_n") <= 1, 0.0).when(top == 0, 0.0).otherwise((F.col("_b") - F.col("_a")) / top)

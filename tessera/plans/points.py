@@ -32,10 +32,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> libsvm.ParsedPoints:
     """Parse ``point_lines``; with ``quarantine``, malformed lines are also
     written there (a new folder) as a parquet table."""
-    parsed = libsvm.parse_points(_lines(spark, tables_dir))
-    if quarantine is not None:
-        parsed.rejected.write.mode("errorifexists").parquet(quarantine)
-    return parsed
+    return libsvm.parse_points(_lines(spark, tables_dir), quarantine=quarantine)
 
 
 @contextmanager

@@ -34,36 +34,47 @@ def _finite(x: Column) -> Column:
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``kind`` (skipped / point / rejected), ``label``, ``indices`` and
-    ``values`` (the last three set on points only) to each line row."""
+    ``values`` (the last three set on points only) to each line row.
+
+    Every lambda below reads only its own arguments: an outer expression used
+    inside a lambda body would be evaluated again for every array element.
+    """
     trimmed = F.trim(F.col(line_col))
     tokens = F.split(trimmed, " +", -1)
     label_text = F.get(tokens, 0)
     pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    index_text = F.transform(pairs, lambda p: F.substring_index(p, ":", 1))
-    value_text = F.transform(pairs, lambda p: F.regexp_extract(p, r"^[^:]*:(.*)$", 1))
-    indices = F.transform(index_text, lambda t: t.try_cast("int"))
-    values = F.transform(value_text, lambda t: t.try_cast("double"))
+    parsed = F.transform(
+        pairs,
+        lambda p: F.struct(
+            p.rlike(rf"^[0-9]+:{NUMBER_PATTERN}$").alias("ok"),
+            F.substring_index(p, ":", 1).try_cast("int").alias("i"),
+            F.regexp_extract(p, r"^[^:]*:(.*)$", 1).try_cast("double").alias("v"),
+        ),
+    )
     label = label_text.try_cast("double")
-
-    shape_ok = F.forall(pairs, lambda p: p.rlike(rf"^[0-9]+:{NUMBER_PATTERN}$"))
-    indices_ok = F.forall(indices, lambda i: i.isNotNull() & (i > 0))
-    ascending = F.forall(
-        F.transform(indices, lambda i, pos: F.coalesce(i > F.get(indices, pos - 1), F.lit(True))),
-        lambda ok: ok,
+    # The parse is the one output row of a generator, which evaluates it once
+    # per line; the checks and columns below read its output instead of
+    # re-parsing the text for each of them.
+    parse = F.struct(
+        ((trimmed == "") | trimmed.startswith("#")).alias("_skip"),
+        (label_text.rlike(rf"^{NUMBER_PATTERN}$") & _finite(label)).alias("_label_ok"),
+        label.alias("_label"),
+        parsed.alias("_pairs"),
     )
-    values_ok = F.forall(values, _finite)
-    label_ok = label_text.rlike(rf"^{NUMBER_PATTERN}$") & _finite(label)
-
-    skipped = (trimmed == "") | trimmed.startswith("#")
-    valid = label_ok & shape_ok & indices_ok & ascending & values_ok
-    kind = F.when(skipped, F.lit(SKIPPED)).when(valid, F.lit(POINT)).otherwise(F.lit(REJECTED))
-    is_point = kind == F.lit(POINT)
-    return lines.select(
-        "*",
-        kind.alias("kind"),
-        F.when(is_point, label).alias("label"),
-        F.when(is_point, indices).alias("indices"),
-        F.when(is_point, values).alias("values"),
+    staged = lines.select("*", F.inline(F.array(parse)))
+    indices = F.col("_pairs.i")
+    pairs_ok = F.forall("_pairs", lambda e: e["ok"] & e["i"].isNotNull() & (e["i"] > 0) & _finite(e["v"]))
+    ascending = (F.array_sort(indices) == indices) & (F.size(F.array_distinct(indices)) == F.size(indices))
+    valid = F.col("_label_ok") & pairs_ok & F.coalesce(ascending, F.lit(False))
+    kind = F.when(F.col("_skip"), F.lit(SKIPPED)).when(valid, F.lit(POINT)).otherwise(F.lit(REJECTED))
+    classified = staged.select("*", kind.alias("kind"))
+    is_point = F.col("kind") == F.lit(POINT)
+    return classified.select(
+        *lines.columns,
+        "kind",
+        F.when(is_point, F.col("_label")).alias("label"),
+        F.when(is_point, F.col("_pairs.i")).alias("indices"),
+        F.when(is_point, F.col("_pairs.v")).alias("values"),
     )
 
 
@@ -80,13 +91,19 @@ def dimension_and_counts(classified: DataFrame) -> DataFrame:
 
 def dense_features(indices: Column, values: Column, dimension: int) -> Column:
     """``array<double>`` of length ``dimension`` with ``values`` at the 1-based
-    ``indices`` and 0.0 elsewhere."""
+    ``indices`` and 0.0 elsewhere.
+
+    Each position looks its index up in the line's (ascending) index array;
+    the two arrays enter every lookup as an argument, so they are built once
+    per line.
+    """
     if dimension <= 0:
         return F.array().cast("array<double>")
-    by_index = F.map_from_arrays(indices, values)
-    return F.transform(
+    sparse = F.struct(indices.alias("i"), values.alias("v"))
+    return F.zip_with(
         F.sequence(F.lit(1), F.lit(dimension)),
-        lambda i: F.coalesce(F.try_element_at(by_index, i), F.lit(0.0)),
+        F.array_repeat(sparse, dimension),
+        lambda d, s: F.coalesce(F.get(s["v"], F.array_position(s["i"], d).cast("int") - 1), F.lit(0.0)),
     )
 
 
@@ -104,22 +121,48 @@ class ParsedPoints:
     dimension: int
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """``lines`` spread over at least as many partitions as the cluster has
+    cores.  Parsing costs far more per row than reading, so a small input read
+    by a few tasks is worth one shuffle; an input already split that finely
+    is left alone."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def parse_points(
-    lines: DataFrame, line_col: str = "line", id_col: str = "line_id", dimension: int | None = None
+    lines: DataFrame,
+    line_col: str = "line",
+    id_col: str = "line_id",
+    dimension: int | None = None,
+    quarantine: str | None = None,
 ) -> ParsedPoints:
     """Parse LIBSVM lines into dense points.
 
-    The dimension is measured with one aggregation over all lines unless given
-    (a given dimension smaller than an index on some line is an error at
-    use).  Only that one number reaches the driver.
+    The dimension is measured over all valid lines unless given (a given
+    dimension smaller than an index on some line is an error at use); only
+    that one number reaches the driver.  With ``quarantine``, malformed lines
+    are written there (a new folder) as a parquet table, and the dimension is
+    measured in the same pass.
     """
-    classified = classify_lines(lines, line_col)
-    if dimension is None:
-        dimension = int(dimension_and_counts(classified).first()["dimension"])
+    from pyspark.sql import Observation
+
+    classified = classify_lines(spread(lines), line_col)
+    widest = F.coalesce(F.max(F.array_max("indices")), F.lit(0)).cast("int").alias("dimension")
+    rejected = classified.where(F.col("kind") == REJECTED).select(*lines.columns)
+    if quarantine is not None:
+        seen = Observation("libsvm_dimension")
+        observed = classified.observe(seen, widest)
+        observed.where(F.col("kind") == REJECTED).select(*lines.columns).write.mode("errorifexists").parquet(
+            quarantine
+        )
+        measured = int(seen.get["dimension"])
+        dimension = measured if dimension is None else dimension
+    elif dimension is None:
+        dimension = int(classified.agg(widest).first()["dimension"])
     points = classified.where(F.col("kind") == POINT).select(
         id_col, "label", dense_features(F.col("indices"), F.col("values"), dimension).alias("features")
     )
-    rejected = classified.where(F.col("kind") == REJECTED).select(*lines.columns)
     return ParsedPoints(points=points, rejected=rejected, dimension=dimension)
 
 
