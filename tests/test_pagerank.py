@@ -32,7 +32,7 @@ def adjacency(spark, lines):
 
 def run(spark, scratch, lines, mode=pr.LINES, rounds=30, **kw):
     graph = pr.build_graph(adjacency(spark, lines), 0.85, mode, **{k: v for k, v in kw.items()
-                                                                   if k in ("edges_per_bucket", "partitions")})
+                                                                   if k in ("hot_edges", "partitions")})
     try:
         return pr.run_rounds(graph, os.path.join(scratch, "run"), rounds,
                              **{k: v for k, v in kw.items() if k in ("tolerance", "stop_after", "save_every")})
@@ -114,12 +114,12 @@ def random_lines(seed, n_lines=60, n_nodes=25):
     return lines
 
 
-def test_matches_brute_force_with_salting(spark, scratch):
+def test_matches_brute_force_with_hot_sources(spark, scratch):
     lines = random_lines(1)
     expect = brute_force_lines(lines)
-    for bucket_size in (1, None):
+    for bucket_size in (1, 4, None):
         result = run(spark, os.path.join(scratch, str(bucket_size)), lines,
-                     edges_per_bucket=bucket_size, partitions=3)
+                     hot_edges=bucket_size, partitions=3)
         got = ranks_of(result)
         assert got.keys() == expect.keys()
         for node, value in expect.items():
@@ -194,7 +194,7 @@ def numpy_standard(lines, rounds=30, d=0.85):
 def test_standard_matches_numpy_and_sums_to_one(spark, scratch):
     lines = random_lines(5) + ["z"]
     expect = numpy_standard(lines)
-    got = ranks_of(run(spark, scratch, lines, mode=pr.STANDARD, edges_per_bucket=2))
+    got = ranks_of(run(spark, scratch, lines, mode=pr.STANDARD, hot_edges=2))
     assert got.keys() == expect.keys()
     for node, value in expect.items():
         assert got[node] == pytest.approx(value, rel=1e-9)
