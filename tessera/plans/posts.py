@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.config import broadcast_if_small, is_complete, new_work_path
+from tessera.config import BROADCAST_MAX_ROWS, is_complete, new_work_path
 from tessera.functions.timeutil import seconds_between, utc_day
 from tessera.operators import incremental as inc
 from tessera.operators import lookup as lk
@@ -90,7 +90,7 @@ def tweets_lookup_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tweets_lookup_join_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The post-to-state join in SQL over the registered views."""
     register_views(spark, tables_dir)
-    small = broadcast_if_small(spark.table("city_states")) is not spark.table("city_states")
+    small = spark.table("city_states").count() <= BROADCAST_MAX_ROWS
     hint = "/*+ BROADCAST(c) */" if small else ""
     return spark.sql(POSTS_WITH_STATE_SQL.format(hint=hint))
 
