@@ -50,7 +50,12 @@ def write_json_arrays(df: DataFrame, path: str, rows_per_array: int = 10_000) ->
     arrays.write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read JSON text with a declared schema.  A line may hold one object or a
-    top-level array of objects; each object becomes a row."""
-    return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
+def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read JSON text.  A line may hold one object or a top-level array of
+    objects; each object becomes a row.  With a declared ``schema`` nothing
+    is inferred; without one, Spark infers it with an extra pass over the
+    files (fields sorted by name)."""
+    reader = spark.read.option("timestampFormat", TIMESTAMP_FORMAT)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)

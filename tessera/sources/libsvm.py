@@ -177,3 +177,20 @@ def read_libsvm_text(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).select(
         F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
     )
+
+
+def read_libsvm_files(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
+    """Well-formed LIBSVM files through Spark's own ``libsvm`` source, as
+    ``label double, features array<double>``.
+
+    This reader fails on the first malformed line; use :func:`read_libsvm_text`
+    with :func:`parse_points` for input that must be checked.  Giving
+    ``num_features`` saves the pass that finds the dimension.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    reader = spark.read.format("libsvm")
+    if num_features is not None:
+        reader = reader.option("numFeatures", num_features)
+    loaded = reader.load(path)
+    return loaded.select("label", vector_to_array("features").alias("features"))

@@ -124,3 +124,24 @@ def test_libsvm_classification_and_dense_features(spark):
     assert sorted(r.line_id for r in parsed.rejected.collect()) == [7, 8, 9, 10, 11, 12, 13, 15]
     counts = libsvm.dimension_and_counts(libsvm.classify_lines(lines)).first()
     assert (counts.dimension, counts.points, counts.rejected, counts.skipped) == (3, 5, 8, 4)
+
+
+def test_json_schema_inferred_when_not_given(spark, scratch):
+    path = os.path.join(scratch, "cities.json")
+    with open(path, "w") as f:
+        f.write('[{"state": "Georgia", "city": "Atlanta"}, {"city": "Athens", "state": "Georgia"}]\n')
+    df = json_files.read_json(spark, path)
+    assert df.columns == ["city", "state"]
+    assert sorted(tuple(r) for r in df.collect()) == [("Athens", "Georgia"), ("Atlanta", "Georgia")]
+
+
+def test_native_libsvm_reader_matches_parser(spark, scratch):
+    path = os.path.join(scratch, "points.txt")
+    with open(path, "w") as f:
+        f.write("0 1:1.5 3:2\n1 2:4\n")
+    native = {r.label: r.features for r in libsvm.read_libsvm_files(spark, path).collect()}
+    assert native == {0.0: [1.5, 0.0, 2.0], 1.0: [0.0, 4.0, 0.0]}
+    parsed = libsvm.parse_points(libsvm.read_libsvm_text(spark, path)).points
+    assert {r.label: r.features for r in parsed.collect()} == native
+    wide = libsvm.read_libsvm_files(spark, path, num_features=5).collect()
+    assert all(len(r.features) == 5 for r in wide)
