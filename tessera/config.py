@@ -81,6 +81,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path`` (and its folders), replacing any file
+    there; creation is a single metadata operation on the file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hadoop_path, True).close()
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (none when it does not exist)."""
     jvm = spark.sparkContext._jvm

@@ -1,7 +1,7 @@
 """Stored tables maintained one input batch at a time.
 
 A batch is identified by a key (here a day).  After a batch's effect is
-completely written, a marker folder ``_batches/batch=<key>`` is written; a
+completely written, an empty marker file ``_batches/<key>.done`` is created; a
 batch with a marker is never applied again, so rerunning a batch is a no-op
 and a stopped run resumes with the first batch that has no marker.  Both
 stores below are also idempotent on their own: if a run stops between
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.config import is_complete
+from tessera.config import is_complete, path_exists, touch
 
 
 @dataclass
@@ -28,15 +28,13 @@ class BatchLog:
     path: str
 
     def _marker(self, key: str) -> str:
-        return f"{self.path}/_batches/batch={key}"
+        return f"{self.path}/_batches/{key}.done"
 
     def committed(self, key: str) -> bool:
-        return is_complete(self.spark, self._marker(key))
+        return path_exists(self.spark, self._marker(key))
 
     def commit(self, key: str) -> None:
-        self.spark.createDataFrame([(key,)], "batch string").coalesce(1).write.mode("overwrite").parquet(
-            self._marker(key)
-        )
+        touch(self.spark, self._marker(key))
 
 
 def apply_batches(

@@ -65,6 +65,7 @@ def count_by_lookup(
     fact_groups: Mapping[str, Column] | None = None,
     count_col: str = "count",
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Number of matching (fact row, lookup row) pairs per value of the lookup
     columns ``by``, optionally also per named fact-side expression
@@ -72,7 +73,8 @@ def count_by_lookup(
 
     Equal to ``lookup_join(...).groupBy(*fact_groups, *by).count()``, but the
     facts are first reduced to one row per (group, key) so that only per-key
-    counts meet the lookup.
+    counts meet the lookup.  ``broadcast`` records a size check the caller
+    already made (None: measure the lookup here).
     """
     groups = dict(fact_groups or {})
     per_key = (
@@ -80,7 +82,11 @@ def count_by_lookup(
         .groupBy(*[expr.alias(name) for name, expr in groups.items()], F.col(fact_key).alias("_key"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    right = broadcast_if_small(_keyed(lookup, lookup_key).select(lookup_key, *by), max_broadcast_rows)
+    right = _keyed(lookup, lookup_key).select(lookup_key, *by)
+    if broadcast is None:
+        right = broadcast_if_small(right, max_broadcast_rows)
+    elif broadcast:
+        right = F.broadcast(right)
     joined = per_key.join(right, per_key["_key"] == right[lookup_key], "inner")
     return joined.groupBy(*groups, *by).agg(F.sum("_n").alias(count_col))
 
@@ -181,3 +187,36 @@ def repeated_keys(
         )
         .where(F.col(rows_col) >= 2)
     )
+
+
+def near_misses(
+    facts: DataFrame,
+    lookup: DataFrame,
+    fact_key: str,
+    lookup_key: str,
+    count_col: str = "rows",
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Fact key values that match no lookup key exactly but equal one after
+    trimming spaces and folding case: ``<fact_key>, <lookup_key>`` (the
+    listed spelling) and how many fact rows carry the value.
+
+    Facts are first reduced to one row per distinct key value, so only the
+    distinct values meet the (broadcast) lookup keys.
+    """
+    def fold(c):
+        return F.lower(F.trim(c))
+
+    per_value = (
+        facts.where(F.col(fact_key).isNotNull())
+        .groupBy(F.col(fact_key).alias("_value"))
+        .agg(F.count(F.lit(1)).alias(count_col))
+    )
+    keys = _keyed(lookup, lookup_key).select(F.col(lookup_key).alias("_listed")).distinct()
+    keys = broadcast_if_small(keys, max_broadcast_rows)
+    missed = per_value.join(keys, per_value["_value"] == keys["_listed"], "left_anti")
+    folded = keys.select("_listed", fold(F.col("_listed")).alias("_folded"))
+    near = missed.join(folded, fold(missed["_value"]) == folded["_folded"], "inner")
+    return near.select(
+        F.col("_value").alias(fact_key), F.col("_listed").alias(lookup_key), F.col(count_col)
+    )

@@ -211,6 +211,14 @@ def tweets_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return from_arrays
 
 
+def geo_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post city values that miss the lookup only by spaces or case, with the
+    listed city they resemble and the post rows they lose: a repair list for
+    the hand-kept lookup (Unicode form differences are not folded)."""
+    posts, cities = _inputs(spark, tables_dir)
+    return lk.near_misses(posts, cities, "geo", "city", "rows")
+
+
 # ---------------------------------------------------------------------------
 # Batches of the feed by day of receipt
 
@@ -240,10 +248,11 @@ def count_by_state_in_batches(
     stored counts."""
     posts, cities = _inputs(spark, tables_dir)
     counts = inc.CountStore(spark, store, ["state"], "state string, count bigint")
+    small_lookup = cities.count() <= BROADCAST_MAX_ROWS
 
     def merge(day: str) -> None:
         batch = received_on(posts, day)
-        counts.merge(day, lk.count_by_lookup(batch, cities, "geo", "city", ["state"]))
+        counts.merge(day, lk.count_by_lookup(batch, cities, "geo", "city", ["state"], broadcast=small_lookup))
 
     inc.apply_batches(spark, store, receipt_days(posts), merge, stop_after, skip=counts.seen)
     return counts.table()
@@ -320,4 +329,5 @@ REFERENCE_SQL = {
     "tweets_by_state_distinct_users": "authors_per_state",
     "tweets_by_state_daily": "posts_per_state_and_day",
     "top_cities_by_tweets": "top_cities",
+    "geo_near_misses": "near_miss_cities",
 }

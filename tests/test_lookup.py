@@ -96,3 +96,12 @@ def test_keys_with_counts_counts_each_fact_once(spark):
     lookup = spark.createDataFrame([("a", "X"), ("a", "Y"), ("b", "X")], "city string, state string")
     out = lk.keys_with_counts(facts, lookup, "geo", "city", "posts")
     assert as_dict(out.collect(), "city", "posts") == {"a": 2, "b": 1}
+
+
+def test_near_misses_fold_spaces_and_case_only(spark):
+    facts = spark.createDataFrame(
+        [("Athens",), ("athens",), ("athens",), (" Athens ",), ("Rome",), (None,), ("Miami",)], "geo string"
+    )
+    lookup = spark.createDataFrame([("Athens", "GA"), ("Athens", "OH"), ("Miami", "FL")], "city string, state string")
+    out = sorted(tuple(r) for r in lk.near_misses(facts, lookup, "geo", "city").collect())
+    assert out == [(" Athens ", "Athens", 1), ("athens", "Athens", 2)]
