@@ -5,8 +5,8 @@ Three workloads, each a set of composable functions over DataFrames:
 * counting records through a lookup table (posts per state via a
   city-to-state map), with the DataFrame API or one SQL statement;
 * ranking the nodes of a directed link graph by damped power iteration
-  (PageRank), both under the adjacency-list rules of the original job and in
-  the textbook form;
+  (PageRank), both under adjacency-list rules (every text line is a row) and
+  in the textbook form;
 * clustering labelled feature vectors read from LIBSVM text with k-means and
   scoring clusterings by the silhouette.
 
