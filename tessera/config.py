@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 
@@ -43,14 +42,6 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int) -> int:
-    """Partition count for ``rows`` rows: enough that each partition holds at
-    most ``rows_per_partition`` rows, and never fewer than the cluster's
-    default parallelism."""
-    wanted = math.ceil(max(rows, 1) / rows_per_partition)
-    return max(spark.sparkContext.defaultParallelism, wanted)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when its measured row count is at most
     ``max_rows``; otherwise leave the join to a shuffle (where adaptive
@@ -104,3 +95,21 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds the ``_SUCCESS`` marker that Spark's output
     committer writes once every file of a job is in place."""
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def new_attempt(folder: str) -> str:
+    """A fresh sub-folder of ``folder`` for one attempt at writing a result.
+
+    Results that a stopped run may have half-written are written as attempts
+    rather than overwritten, so nothing is ever deleted; readers take the
+    attempt that the output committer marked complete.
+    """
+    return f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}"
+
+
+def complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The path of a complete attempt under ``folder``, if there is one."""
+    for name in sorted(list_folders(spark, folder)):
+        if name.startswith("attempt=") and is_complete(spark, f"{folder.rstrip('/')}/{name}"):
+            return f"{folder.rstrip('/')}/{name}"
+    return None

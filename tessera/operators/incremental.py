@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.config import is_complete, path_exists, touch
+from tessera.config import complete_attempt, is_complete, new_attempt, path_exists, touch
 
 
 @dataclass
@@ -73,8 +73,9 @@ class CountStore:
     """A table ``<keys>, count`` stored under ``path``, one complete version
     per batch (``counts/batch=<key>``).  Merging a batch writes the previous
     version plus the batch's counts as a new version, so a half-written merge
-    never damages the version it started from.  Null key values are a group
-    of their own.
+    never damages the version it started from, and a merge that is repeated
+    writes a new attempt of its version.  Null key values are a group of
+    their own.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
@@ -85,9 +86,10 @@ class CountStore:
         return f"{self.path}/counts/batch={key}"
 
     def table(self) -> DataFrame:
-        if self.current is None:
+        done = None if self.current is None else complete_attempt(self.spark, self._version(self.current))
+        if done is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version(self.current))
+        return self.spark.read.schema(self.schema).parquet(done)
 
     def merge(self, key: str, batch_counts: DataFrame) -> None:
         merged = (
@@ -96,7 +98,7 @@ class CountStore:
             .groupBy(*self.keys)
             .agg(F.sum("count").alias("count"))
         )
-        merged.write.mode("overwrite").parquet(self._version(key))
+        merged.write.parquet(new_attempt(self._version(key)))
         self.current = key
 
     def seen(self, key: str) -> None:

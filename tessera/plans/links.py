@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.config import broadcast_if_small, is_complete, new_work_path
+from tessera.config import broadcast_if_small, complete_attempt, new_attempt, new_work_path
 from tessera.operators import graph as g
 from tessera.operators import pagerank as pr
 from tessera.operators.ordering import number_rows, top_n
@@ -178,11 +178,12 @@ def pagerank_resume(
     """The 30-round run with every round saved under ``path``.  Called again
     with the same ``path`` after a stop (``stop_after`` stops on purpose), it
     continues from the last saved round.  Once all rounds are done the ranks
-    are written as text lines in node order (once; a rerun finds them)."""
+    are written as text lines in node order under ``<path>/ranks`` (once; a
+    rerun finds the complete copy)."""
     run = rank_links(spark, tables_dir, path=path, stop_after=stop_after)
-    out = f"{run.path}/ranks.txt"
-    if run.last_round == ROUNDS and not is_complete(spark, out):
-        write_rank_lines(run.ranks(), out)
+    out = f"{run.path}/ranks"
+    if run.last_round == ROUNDS and complete_attempt(spark, out) is None:
+        write_rank_lines(run.ranks(), new_attempt(out))
     return run.ranks()
 
 

@@ -9,8 +9,8 @@ Durability comes from the checkpoint folder: offsets, state and committed
 batches are recorded there, so a query stopped at any point and started
 again with the same checkpoint neither loses nor double-counts a file.  The
 sink writes each batch's complete counts as a new version folder named by the
-batch id; rewriting a version after a replay is harmless and readers take
-the highest complete version.
+batch id (a replayed batch writes another attempt of the same version, with
+the same rows); readers take the highest version with a complete attempt.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.config import BROADCAST_MAX_ROWS, broadcast_if_small, is_complete, list_folders
+from tessera.config import BROADCAST_MAX_ROWS, broadcast_if_small, complete_attempt, list_folders, new_attempt
 
 
 def _version(output: str, batch_id: int) -> str:
@@ -56,7 +56,7 @@ def start_counts_by_lookup(
     counts = matched.groupBy(*by).agg(F.count(F.lit(1)).alias("count"))
 
     def write_version(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_version(output, batch_id))
+        batch.write.parquet(new_attempt(_version(output, batch_id)))
 
     return (
         counts.writeStream.outputMode("complete")
@@ -72,6 +72,7 @@ def latest_counts(spark: SparkSession, output: str, schema: str) -> DataFrame:
     ``output`` (empty when none has finished)."""
     folder = f"{output}/counts"
     for name in sorted(list_folders(spark, folder), reverse=True):
-        if is_complete(spark, f"{folder}/{name}"):
-            return spark.read.schema(schema).parquet(f"{folder}/{name}")
+        done = complete_attempt(spark, f"{folder}/{name}")
+        if done is not None:
+            return spark.read.schema(schema).parquet(done)
     return spark.createDataFrame([], schema)

@@ -141,10 +141,14 @@ def test_resume_continues_without_redoing_rounds(spark, scratch):
     folder = os.path.join(scratch, "stop")
     first = run(spark, folder, lines, stop_after=12)
     assert first.last_round == 12
-    stamp = os.path.getmtime(os.path.join(folder, "run", "rounds", "round=5", "_SUCCESS"))
+    rounds = os.path.join(folder, "run", "rounds")
+    (attempt,) = os.listdir(os.path.join(rounds, "round=5"))
+    stamp = os.path.getmtime(os.path.join(rounds, "round=5", attempt, "_SUCCESS"))
     second = run(spark, folder, lines)
     assert second.last_round == 30
-    assert os.path.getmtime(os.path.join(folder, "run", "rounds", "round=5", "_SUCCESS")) == stamp
+    assert os.listdir(os.path.join(rounds, "round=5")) == [attempt]
+    assert os.path.getmtime(os.path.join(rounds, "round=5", attempt, "_SUCCESS")) == stamp
+    assert all(len(os.listdir(os.path.join(rounds, f"round={t}"))) == 1 for t in range(31))
     got = ranks_of(second)
     assert got.keys() == full.keys()
     for node in full:
