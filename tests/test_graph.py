@@ -6,9 +6,9 @@ import pytest
 
 from tessera.operators import graph as g
 
-# Crawl-like lines: a repeated line, a second line for a source, a blank
-# line, a leading space, a tab, a trailing CR, doubled and trailing spaces,
-# self-links and repeated targets.
+# Crawl-like lines made up for the test: a repeated line, a second line for a
+# source, a blank line, a leading space, a tab, a trailing CR, doubled and
+# trailing spaces, self-links and repeated targets.
 LINES = [
     "a b c b",
     "a b c b",
