@@ -122,11 +122,18 @@ def insert_new(
     table at ``stored_path``, partitioned by ``partition_col``.
 
     A stored row and its redelivery agree on ``partition_col``, so the
-    anti-join matches on (partition, id); dynamic partition pruning then reads
-    only the stored partitions that occur in the batch.
+    anti-join matches on (partition, id) and reads only the stored partitions
+    that occur in the batch: their values (a few days for a day of receipt)
+    are listed first and become a partition filter on the stored table.
     """
     stored = None
     if is_complete(spark, stored_path):
-        stored = spark.read.schema(schema).parquet(stored_path).select(partition_col, id_col)
+        present = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        stored = (
+            spark.read.schema(schema)
+            .parquet(stored_path)
+            .where(F.col(partition_col).isin(present))
+            .select(partition_col, id_col)
+        )
     new_rows = batch if stored is None else batch.join(stored, [partition_col, id_col], "left_anti")
     new_rows.write.mode("append").partitionBy(partition_col).parquet(stored_path)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.config import work_root
+
 
 def top_n(
     df: DataFrame, order: Sequence[Column], n: int, position_col: str = "position"
@@ -35,6 +37,7 @@ def number_rows(
     partition -- give each partition's starting offset.  The sorted rows are
     checkpointed so both passes see the same partitioning.
     """
+    work_root(df.sparkSession)  # the checkpoint below needs the shared folder
     ordered = df.orderBy(*order).select(
         *df.columns,
         F.spark_partition_id().alias("_part"),
