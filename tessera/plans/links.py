@@ -19,9 +19,10 @@ from tessera.sources.tables import read_table
 
 DAMPING = 0.85
 ROUNDS = 30
-# Jobs that need only the final ranks save every fifth round: the lineage
-# between saves stays short and there are fewer writes.
-FINAL_ONLY_SAVE_EVERY = 5
+# Jobs that need only the final ranks save every tenth round: the lineage
+# between saves stays short and there are fewer writes (measured: saving every
+# round, or only at the end, are both slower).
+FINAL_ONLY_SAVE_EVERY = 10
 
 
 def _adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
