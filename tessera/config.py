@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,3 +114,17 @@ def complete_attempt(spark: SparkSession, folder: str) -> str | None:
         if name.startswith("attempt=") and is_complete(spark, f"{folder.rstrip('/')}/{name}"):
             return f"{folder.rstrip('/')}/{name}"
     return None
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set a runtime SQL setting for the duration of a block, then restore it."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
