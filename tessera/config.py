@@ -50,21 +50,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def read_parquet_if_exists(
-    spark: SparkSession, path: str, schema: str | None = None
-) -> DataFrame | None:
-    """Read a parquet folder, or return None when nothing was written there."""
-    from pyspark.errors import AnalysisException
-
-    reader = spark.read.schema(schema) if schema else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on whatever file system its URI names."""
     jvm = spark.sparkContext._jvm

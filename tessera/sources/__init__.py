@@ -1,0 +1 @@
+"""Readers and writers: declared-schema tables, text lines, JSON, LIBSVM, rank text."""
