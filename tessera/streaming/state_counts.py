@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.config import BROADCAST_MAX_ROWS, broadcast_if_small, complete_attempt, list_folders, new_attempt
+from tessera.config import (
+    BROADCAST_MAX_ROWS,
+    broadcast_if_small,
+    complete_attempt,
+    list_folders,
+    new_attempt,
+    session_setting,
+)
 
 
 def _version(output: str, batch_id: int) -> str:
@@ -40,11 +47,18 @@ def start_counts_by_lookup(
     output: str,
     files_per_batch: int = 1,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start counting the parquet files arriving under ``source`` by the
     lookup columns ``by`` and process what is there now, in batches of
     ``files_per_batch`` files taken oldest first (the order of receipt).
-    Call ``awaitTermination()`` on the result to wait for it."""
+    Call ``awaitTermination()`` on the result to wait for it.
+
+    The state holds one row per group, and counts are summed inside each
+    task before they reach it, so it needs few partitions:
+    ``state_partitions`` (default: the number of cores).  The count is fixed
+    when a checkpoint is first used; a restart keeps it.
+    """
     facts = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -58,13 +72,16 @@ def start_counts_by_lookup(
     def write_version(batch: DataFrame, batch_id: int) -> None:
         batch.write.parquet(new_attempt(_version(output, batch_id)))
 
-    return (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_version)
-        .trigger(availableNow=True)
-        .start()
-    )
+    if state_partitions is None:
+        state_partitions = spark.sparkContext.defaultParallelism
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
+        return (
+            counts.writeStream.outputMode("complete")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(write_version)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def latest_counts(spark: SparkSession, output: str, schema: str) -> DataFrame:
