@@ -38,7 +38,7 @@ BLOCK_DOCS, BLOCK_BYTES = 2048, 16 << 20
 SLICE_CHARS = 2_000_000
 
 _HASH_BITS = np.uint64(44)
-_SKETCH = "id bigint, word_hash bigint, word_hash2 bigint, registers binary, shingles binary"
+_SKETCH = "id bigint, word_hash bigint, word_hash2 bigint, registers binary, shingles binary, bytes bigint"
 
 
 def prob_minhash(doc: np.ndarray, key: np.ndarray, weight: np.ndarray, docs: int, registers: int) -> np.ndarray:
@@ -104,8 +104,9 @@ def _sketches(words: int, registers: int):
                         pa.array(digest[:, 1], mask=~filled),
                         pa.array([x.tobytes() for x in found], pa.binary()),
                         pa.array([short[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
+                        pa.array(np.diff(ends) * 4),
                     ],
-                    names=["id", "word_hash", "word_hash2", "registers", "shingles"],
+                    names=["id", "word_hash", "word_hash2", "registers", "shingles", "bytes"],
                 )
 
     return run
@@ -245,11 +246,12 @@ def near_duplicates(
         .select(F.col("id").alias("a"), F.col("keeper").alias("b"))
     )
 
-    kept = words.join(keepers.select(F.col("keeper").alias("id")).distinct(), "id", "left_semi")
-    places = kept.select("id", "registers", F.length("shingles").cast("bigint").alias("bytes")).mapInArrow(
-        _band_keys(bands, band_rows), "id bigint, band int, bucket bigint, bytes bigint"
+    places = (
+        words.select("id", "registers", "bytes")
+        .join(keepers.select(F.col("keeper").alias("id")), "id", "left_semi")
+        .mapInArrow(_band_keys(bands, band_rows), "id bigint, band int, bucket bigint, bytes bigint")
+        .checkpoint()
     )
-    places = places.checkpoint()
     blocks = F.greatest(F.ceil(F.col("n") / BLOCK_DOCS), F.ceil(F.col("size") / BLOCK_BYTES)).cast("int")
     crowded = (
         places.groupBy("bucket")
@@ -263,8 +265,11 @@ def near_duplicates(
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", "band", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
+    meetings = meetings.checkpoint()
+    # the large columns travel only for documents that meet another
+    needed = broadcast_if_small(meetings.select("id").distinct())
     links = (
-        meetings.join(kept.select("id", "registers", "shingles"), "id")
+        meetings.join(words.select("id", "registers", "shingles").join(needed, "id", "left_semi"), "id")
         .repartition("bucket", "low", "high")
         .sortWithinPartitions("bucket", "low", "high", "id")
         .mapInArrow(_links(bands, band_rows, threshold), "a bigint, b bigint")
