@@ -48,9 +48,9 @@ KEPT_WORDS = 600_000
 
 # A full stop or comma between a letter or digit and white space: always a
 # token border, so cutting there changes no ids and leaves fewer distinct words.
-_MARK = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
-# The words after which a batch is encoded.
-_LETTERS_END = "</w>"
+_MARK = re.compile(r"[.,](?=[ \n])(?<=[^\W_].)")
+# What the tokens that end a word end with.
+_WORD_END = "</w>"
 
 
 class WordEncoder:
@@ -66,11 +66,11 @@ class WordEncoder:
         self._ids: dict[str, bytes] = {"": b""}
         vocabulary = self._tokenizer.get_vocab()
         self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self._ends[[i for token, i in vocabulary.items() if token.endswith(_LETTERS_END)]] = True
+        self._ends[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers (null: none)."""
-        split = [_MARK.sub(r" \1", text or "").replace("\n", " ").split(" ") for text in texts]
+        split = [_MARK.sub(r" \g<0>", text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self._ids) > self._kept_words:
             self._ids = {"": b""}
         ids = self._ids
@@ -84,7 +84,8 @@ class WordEncoder:
         the tokenizer, so they go as one text, cut again at the units' ends;
         if the ends don't match the words, each is encoded alone."""
         if together and words:
-            found = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
+            (code,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            found = np.array(code.ids, dtype="<u4")
             ends = np.flatnonzero(self._ends[found]) + 1
             if len(ends) == len(words) and ends[-1] == len(found):
                 data, cuts = found.tobytes(), [0, *(ends * 4).tolist()]
