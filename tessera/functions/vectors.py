@@ -7,6 +7,7 @@ generated code with no join.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -23,8 +24,13 @@ def squared_distance(a: Column, b: Column) -> Column:
 
 
 def centres_literal(centres: Sequence[Sequence[float]]) -> Column:
-    """An ``array<array<double>>`` literal of the given centres."""
-    return F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
+    """An ``array<array<double>>`` constant of the given centres.
+
+    They enter the plan as one text, which Spark folds into one constant, so
+    the plan has the same size for any number of coordinates.
+    """
+    text = json.dumps([[float(v) for v in c] for c in centres])
+    return F.from_json(F.lit(text), "array<array<double>>")
 
 
 def distances_to(features: Column, centres: Sequence[Sequence[float]]) -> Column:

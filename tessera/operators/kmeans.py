@@ -6,10 +6,9 @@ updates); the other operators start from given centres and are exactly
 reproducible.
 
 Only per-cluster summaries ever reach the driver: k centres of D values, or k
-counts.  :func:`check_centres_fit` refuses a k x D that would not fit
-comfortably in a task's generated code.  Per-point work (distances to every
-centre, nearest centre, silhouette terms) runs as column expressions with
-the centres as array literals, so no join is needed and no point moves.
+counts.  Per-point work (distances to every centre, nearest centre, silhouette
+terms) runs as column expressions with the centres as one constant, so no join
+is needed and no point moves.
 """
 
 from __future__ import annotations
@@ -25,17 +24,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.vectors import centres_literal, distances_to, nearest, squared_distance
 
-# Upper bound on k * D for centres held as literals in a plan.
-MAX_CENTRE_VALUES = 4_000_000
-
-
-def check_centres_fit(k: int, dimension: int) -> None:
-    if k * max(dimension, 1) > MAX_CENTRE_VALUES:
-        raise ValueError(
-            f"{k} centres of dimension {dimension} exceed {MAX_CENTRE_VALUES} values; "
-            "reduce k or the dimension"
-        )
-
 
 def with_vectors(points: DataFrame, features_col: str = "features", vector_col: str = "vec") -> DataFrame:
     """Add an MLlib vector column built from the ``array<double>`` features."""
@@ -85,7 +73,6 @@ def first_points(points: DataFrame, k: int, order_col: str = "line_id") -> list[
 def assign(points: DataFrame, given: Sequence[Sequence[float]], features_col: str = "features") -> DataFrame:
     """``points`` with ``prediction`` (nearest given centre, ties to the
     smaller number) and ``distance`` (squared Euclidean, to that centre)."""
-    check_centres_fit(len(given), len(given[0]) if given else 0)
     best = nearest(F.col(features_col), given)
     return points.withColumn("_best", best).select(
         *points.columns,
@@ -168,7 +155,6 @@ def silhouette(assigned: DataFrame, cluster_col: str = "prediction", features_co
     ids = [s[0] for s in stats]
     mus = [s[1] for s in stats]
     sizes = [s[2] for s in stats]
-    check_centres_fit(len(mus), len(mus[0]))
     x = F.col(features_col)
     index = F.array_position(F.array(*[F.lit(i) for i in ids]), F.col(cluster_col)).cast("int")
     own_mu = F.element_at(centres_literal(mus), index)

@@ -65,9 +65,9 @@ def libsvm_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def points_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 valid points with the smallest line ids."""
-    points = parse(spark, tables_dir).points
-    return top_n(points, [F.col("line_id")], 20)
+    """The 20 valid points with the smallest line ids.  The lines are chosen
+    before any dense vector is built."""
+    return top_n(parse(spark, tables_dir).first(20), [F.col("line_id")], 20)
 
 
 def duplicate_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,10 +167,8 @@ def cluster_label_crosstab(spark: SparkSession, tables_dir: str, k: int = K) ->
     points = parse(spark, tables_dir).points
     with cached(points):
         model = km.fit(points, k, SEED)
-        rows = km.predict(model, points).groupBy("prediction", "label").count().collect()
-    return spark.createDataFrame(
-        [(r["prediction"], r["label"], r["count"]) for r in rows], "cluster int, label double, points bigint"
-    )
+    predicted = km.predict(model, points).select(F.col("prediction").alias("cluster"), "label")
+    return predicted.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("points"))
 
 
 def kmeans_report(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:

@@ -25,6 +25,14 @@ from pyspark.sql import functions as F
 # fraction), optional exponent.
 NUMBER_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
+LARGEST_INDEX = 2**63 - 1
+# Spark's arrays hold at most about so many elements.
+MAX_DIMENSION = 2**31 - 16
+
+# Partitions of parsed lines: one for each 2,500 up to 32, which lets a small
+# input use several cores, then one for each million.
+SMALL_PARTITION, LARGE_PARTITION, FEW_PARTITIONS = 2_500, 1_000_000, 32
+
 SKIPPED, POINT, REJECTED = "skipped", "point", "rejected"
 
 
@@ -46,9 +54,10 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     parsed = F.transform(
         pairs,
         lambda p: F.struct(
-            p.rlike(rf"^[0-9]+:{NUMBER_PATTERN}$").alias("ok"),
-            F.substring_index(p, ":", 1).try_cast("int").alias("i"),
-            F.regexp_extract(p, r"^[^:]*:(.*)$", 1).try_cast("double").alias("v"),
+            p.rlike(rf"^[0-9]+:{NUMBER_PATTERN}\z").alias("ok"),
+            # digits that overflow are an index too large for any dimension
+            F.coalesce(F.substring_index(p, ":", 1).try_cast("bigint"), F.lit(LARGEST_INDEX)).alias("i"),
+            F.substring_index(p, ":", -1).try_cast("double").alias("v"),
         ),
     )
     label = label_text.try_cast("double")
@@ -57,13 +66,13 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # re-parsing the text for each of them.
     parse = F.struct(
         ((trimmed == "") | trimmed.startswith("#")).alias("_skip"),
-        (label_text.rlike(rf"^{NUMBER_PATTERN}$") & _finite(label)).alias("_label_ok"),
+        (label_text.rlike(rf"^{NUMBER_PATTERN}\z") & _finite(label)).alias("_label_ok"),
         label.alias("_label"),
         parsed.alias("_pairs"),
     )
     staged = lines.select("*", F.inline(F.array(parse)))
     indices = F.col("_pairs.i")
-    pairs_ok = F.forall("_pairs", lambda e: e["ok"] & e["i"].isNotNull() & (e["i"] > 0) & _finite(e["v"]))
+    pairs_ok = F.forall("_pairs", lambda e: e["ok"] & (e["i"] > 0) & _finite(e["v"]))
     ascending = (F.array_sort(indices) == indices) & (F.size(F.array_distinct(indices)) == F.size(indices))
     valid = F.col("_label_ok") & pairs_ok & F.coalesce(ascending, F.lit(False))
     kind = F.when(F.col("_skip"), F.lit(SKIPPED)).when(valid, F.lit(POINT)).otherwise(F.lit(REJECTED))
@@ -89,22 +98,23 @@ def dimension_and_counts(classified: DataFrame) -> DataFrame:
     )
 
 
+def _zeros(count: Column) -> Column:
+    return F.array_repeat(F.lit(0.0), count.cast("int"))
+
+
 def dense_features(indices: Column, values: Column, dimension: int) -> Column:
     """``array<double>`` of length ``dimension`` with ``values`` at the 1-based
-    ``indices`` and 0.0 elsewhere.
+    ascending ``indices`` and 0.0 elsewhere.
 
-    Each position looks its index up in the line's (ascending) index array;
-    the two arrays enter every lookup as an argument, so they are built once
-    per line.
+    Each value brings the zeros between it and the one before, and the last
+    ones follow, so a line is built in one pass.
     """
-    if dimension <= 0:
-        return F.array().cast("array<double>")
-    sparse = F.struct(indices.alias("i"), values.alias("v"))
-    return F.zip_with(
-        F.sequence(F.lit(1), F.lit(dimension)),
-        F.array_repeat(sparse, dimension),
-        lambda d, s: F.coalesce(F.get(s["v"], F.array_position(s["i"], d).cast("int") - 1), F.lit(0.0)),
+    before = F.concat(F.array(F.lit(0).cast("bigint")), indices)
+    runs = F.transform(
+        F.arrays_zip(F.slice(before, 1, F.size(indices)).alias("before"), indices.alias("i"), values.alias("v")),
+        lambda e: F.concat(_zeros(e["i"] - e["before"] - 1), F.array(e["v"])),
     )
+    return F.concat(F.flatten(runs), _zeros(F.lit(dimension) - F.element_at(before, -1)))
 
 
 @dataclass
@@ -112,22 +122,36 @@ class ParsedPoints:
     """Result of parsing LIBSVM lines.
 
     ``points``: ``line_id, label, features`` for every valid line.
+    ``sparse``: the same with ``indices, values`` in place of ``features``.
     ``rejected``: the malformed input rows, unchanged.
     ``dimension``: D, measured over all valid lines.
     """
 
     points: DataFrame
+    sparse: DataFrame
     rejected: DataFrame
     dimension: int
 
+    def first(self, n: int, id_col: str = "line_id") -> DataFrame:
+        """The ``n`` points with the smallest ids; only these become dense."""
+        return with_features(self.sparse.orderBy(id_col).limit(n), self.dimension)
 
-def spread(lines: DataFrame) -> DataFrame:
-    """``lines`` spread over at least as many partitions as the cluster has
-    cores.  Parsing costs far more per row than reading, so a small input read
-    by a few tasks is worth one shuffle; an input already split that finely
-    is left alone."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+def with_features(sparse: DataFrame, dimension: int) -> DataFrame:
+    """Replace ``indices, values`` by dense ``features``."""
+    if dimension > MAX_DIMENSION:
+        raise ValueError(f"a line has index {dimension}; a dense vector holds at most {MAX_DIMENSION} values")
+    features = dense_features(F.col("indices"), F.col("values"), dimension)
+    return sparse.withColumn("features", features).drop("indices", "values")
+
+
+def spread(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
+    """``lines`` dealt out by id into a number of partitions that depends on
+    their number alone.  Seeded fits depend on the partitioning, so the same
+    lines give the same clusters on a cluster of any size."""
+    count = lines.count()
+    partitions = max(min(count // SMALL_PARTITION + 1, FEW_PARTITIONS), count // LARGE_PARTITION + 1)
+    return lines.repartition(partitions, id_col).sortWithinPartitions(id_col)
 
 
 def parse_points(
@@ -147,8 +171,8 @@ def parse_points(
     """
     from pyspark.sql import Observation
 
-    classified = classify_lines(spread(lines), line_col)
-    widest = F.coalesce(F.max(F.array_max("indices")), F.lit(0)).cast("int").alias("dimension")
+    classified = classify_lines(spread(lines, id_col), line_col)
+    widest = F.coalesce(F.max(F.array_max("indices")), F.lit(0)).alias("dimension")
     rejected = classified.where(F.col("kind") == REJECTED).select(*lines.columns)
     if quarantine is not None:
         seen = Observation("libsvm_dimension")
@@ -160,10 +184,8 @@ def parse_points(
         dimension = measured if dimension is None else dimension
     elif dimension is None:
         dimension = int(classified.agg(widest).first()["dimension"])
-    points = classified.where(F.col("kind") == POINT).select(
-        id_col, "label", dense_features(F.col("indices"), F.col("values"), dimension).alias("features")
-    )
-    return ParsedPoints(points=points, rejected=rejected, dimension=dimension)
+    sparse = classified.where(F.col("kind") == POINT).select(id_col, "label", "indices", "values")
+    return ParsedPoints(points=with_features(sparse, dimension), sparse=sparse, rejected=rejected, dimension=dimension)
 
 
 def read_libsvm_text(spark: SparkSession, path: str) -> DataFrame:

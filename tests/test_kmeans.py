@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.evaluation import ClusteringEvaluator
 
 from tessera.operators import kmeans as km
+from tessera.sources.libsvm import parse_points
 
 
 def points_frame(spark, xs, clusters=None):
@@ -131,3 +132,12 @@ def test_assign_has_no_python_in_plan(spark):
     plan = km.assign(df, [[0.0, 0.0], [1.0, 1.0]]).select(F.col("prediction"))._jdf.queryExecution()
     text = plan.executedPlan().toString()
     assert "Python" not in text
+
+
+def test_wide_points(spark):
+    """Two million coordinates: centres enter the plan as one constant."""
+    wide = 2_100_000
+    lines = spark.createDataFrame([(i, f"1 1:{i} {wide}:{i % 2}") for i in range(6)], "line_id long, line string")
+    points = parse_points(lines).points
+    rows = km.assign(points, km.first_points(points, 2)).select("line_id", "prediction", "distance").collect()
+    assert sorted(map(tuple, rows)) == [(0, 0, 0.0), (1, 1, 0.0), (2, 1, 2.0), (3, 1, 4.0), (4, 1, 10.0), (5, 1, 16.0)]
