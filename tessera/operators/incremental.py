@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.config import complete_attempt, is_complete, new_attempt, path_exists, touch
+from tessera.config import complete_attempt, list_folders, new_attempt, path_exists, touch
 
 
 @dataclass
@@ -38,24 +38,16 @@ class BatchLog:
 
 
 def apply_batches(
-    spark: SparkSession,
-    path: str,
-    keys: Sequence[str],
-    apply: Callable[[str], None],
-    stop_after: int | None = None,
-    skip: Callable[[str], None] | None = None,
+    spark: SparkSession, path: str, keys: Sequence[str], apply: Callable[[str], None], stop_after: int | None = None
 ) -> int:
-    """Apply the batches ``keys`` in order, skipping committed ones (calling
-    ``skip(key)`` for each) and committing each after ``apply(key)``
-    returns.  ``stop_after`` ends the call after that many newly applied
-    batches (as an interrupted run would).  Returns the number of batches
-    applied."""
+    """Apply the batches ``keys`` in order, skipping committed ones and
+    committing each after ``apply(key)`` returns.  ``stop_after`` ends the call
+    after that many newly applied batches (as an interrupted run would).
+    Returns the number of batches applied."""
     log = BatchLog(spark, path)
     applied = 0
     for key in keys:
         if log.committed(key):
-            if skip is not None:
-                skip(key)
             continue
         if stop_after is not None and applied >= stop_after:
             break
@@ -71,25 +63,36 @@ def apply_batches(
 
 class CountStore:
     """A table ``<keys>, count`` stored under ``path``, one complete version
-    per batch (``counts/batch=<key>``).  Merging a batch writes the previous
-    version plus the batch's counts as a new version, so a half-written merge
-    never damages the version it started from, and a merge that is repeated
-    writes a new attempt of its version.  Null key values are a group of
+    per batch (``counts/version=<n>/batch=<key>``).
+
+    Versions are numbered in the order of their commits, whatever the batches'
+    own order, so a batch that arrives late is added like any other.  Merging
+    writes the last committed version plus the batch's counts as the next one:
+    a half-written merge never damages the version it started from, and a merge
+    that is repeated writes a new attempt.  Null key values are a group of
     their own.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
         self.spark, self.path, self.keys, self.schema = spark, path, list(keys), schema
-        self.current: str | None = None
 
-    def _version(self, key: str) -> str:
-        return f"{self.path}/counts/batch={key}"
+    def _last(self) -> tuple[int, str | None]:
+        """Number and folder of the last committed version (0 and None before
+        the first).  A version whose batch was never committed is passed over."""
+        log, folder = BatchLog(self.spark, self.path), f"{self.path}/counts"
+        numbers = sorted((int(name.removeprefix("version=")) for name in list_folders(self.spark, folder)), reverse=True)
+        for number in numbers:
+            version = f"{folder}/version={number}"
+            for batch in list_folders(self.spark, version):
+                if log.committed(batch.removeprefix("batch=")):
+                    return number, complete_attempt(self.spark, f"{version}/{batch}")
+        return 0, None
 
     def table(self) -> DataFrame:
-        done = None if self.current is None else complete_attempt(self.spark, self._version(self.current))
-        if done is None:
+        _, stored = self._last()
+        if stored is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(done)
+        return self.spark.read.schema(self.schema).parquet(stored)
 
     def merge(self, key: str, batch_counts: DataFrame) -> None:
         merged = (
@@ -98,18 +101,19 @@ class CountStore:
             .groupBy(*self.keys)
             .agg(F.sum("count").alias("count"))
         )
-        merged.write.parquet(new_attempt(self._version(key)))
-        self.current = key
-
-    def seen(self, key: str) -> None:
-        """Record that ``key`` was committed by an earlier run."""
-        self.current = key
+        number, _ = self._last()
+        merged.write.parquet(new_attempt(f"{self.path}/counts/version={number + 1}/batch={key}"))
 
 
 # ---------------------------------------------------------------------------
 # Rows keyed by id, new ids inserted
 
 
+def has_partitions(spark: SparkSession, stored_path: str) -> bool:
+    """Whether the partitioned table at ``stored_path`` holds any files."""
+    return any("=" in name for name in list_folders(spark, stored_path))
+
+
 def insert_new(
     stored_path: str,
     spark: SparkSession,
@@ -124,10 +128,11 @@ def insert_new(
     A stored row and its redelivery agree on ``partition_col``, so the
     anti-join matches on (partition, id) and reads only the stored partitions
     that occur in the batch: their values (a few days for a day of receipt)
-    are listed first and become a partition filter on the stored table.
+    are listed first and become a partition filter on the stored table.  What a
+    stopped write left in the partitions counts as stored.
     """
     stored = None
-    if is_complete(spark, stored_path):
+    if has_partitions(spark, stored_path):
         present = [r[0] for r in batch.select(partition_col).distinct().collect()]
         stored = (
             spark.read.schema(schema)
@@ -136,4 +141,5 @@ def insert_new(
             .select(partition_col, id_col)
         )
     new_rows = batch if stored is None else batch.join(stored, [partition_col, id_col], "left_anti")
-    new_rows.write.mode("append").partitionBy(partition_col).parquet(stored_path)
+    # a file or few for each partition value, also when many tasks hold its rows
+    new_rows.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(stored_path)

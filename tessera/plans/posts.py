@@ -7,12 +7,10 @@ row when ``geo`` equals ``city`` exactly; null keys never match.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.config import BROADCAST_MAX_ROWS, is_complete, new_work_path
+from tessera.config import BROADCAST_MAX_ROWS, list_folders, new_work_path
 from tessera.functions.timeutil import seconds_between, utc_day
 from tessera.operators import incremental as inc
 from tessera.operators import lookup as lk
@@ -204,10 +202,20 @@ def json_roundtrip(spark: SparkSession, posts: DataFrame, folder: str) -> tuple[
     )
 
 
+def row_fingerprint(df: DataFrame) -> tuple:
+    """Equal for tables of equal rows in any order, and as good as never for
+    others."""
+    row = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(row), F.sum(row % 1_000_003 * (row % 998_244_353))).first())
+
+
 def tweets_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The posts after a round trip through JSON array files."""
+    """The posts after a round trip through JSON array files; stops if the same
+    posts read back from JSON lines differ."""
     posts = read_table(spark, tables_dir, "tweets")
-    from_arrays, _ = json_roundtrip(spark, posts, new_work_path(spark, "tweets-json"))
+    from_arrays, from_lines = json_roundtrip(spark, posts, new_work_path(spark, "tweets-json"))
+    if row_fingerprint(from_arrays) != row_fingerprint(from_lines):
+        raise ValueError("posts read from JSON arrays and from JSON lines differ")
     return from_arrays
 
 
@@ -223,21 +231,20 @@ def geo_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Batches of the feed by day of receipt
 
 
-def receipt_days(posts: DataFrame) -> list[str]:
-    """The UTC days of receipt present in ``posts``, ascending (one small
-    value per day reaches the driver)."""
-    days = posts.select(utc_day(F.col("received_at")).alias("d")).distinct().orderBy("d").collect()
-    return [r["d"].isoformat() for r in days]
+class ReceivedBatches:
+    """The feed split by UTC day of receipt, in one pass, into folders under a
+    new work folder; each batch then reads its own folder only."""
 
+    def __init__(self, posts: DataFrame, folder: str | None = None):
+        self._spark = posts.sparkSession
+        self.folder = folder or new_work_path(self._spark, "posts-by-receipt")
+        posts.withColumn("received", utc_day(F.col("received_at"))).write.partitionBy("received").parquet(self.folder)
+        names = list_folders(self._spark, self.folder)
+        self.days = sorted(name.removeprefix("received=") for name in names if name.startswith("received="))
 
-def received_on(posts: DataFrame, day: str) -> DataFrame:
-    """Posts received on the UTC day ``day`` (ISO date), as a range on the raw
-    timestamp so the filter reaches the file scan."""
-    start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
-    lo = int(start.timestamp()) * 1_000_000
-    hi = lo + 86_400_000_000
-    ts = F.col("received_at")
-    return posts.where((ts >= F.timestamp_micros(F.lit(lo))) & (ts < F.timestamp_micros(F.lit(hi))))
+    def on(self, day: str) -> DataFrame:
+        """Posts received on ``day`` (ISO date)."""
+        return self._spark.read.schema(TWEETS_SCHEMA).parquet(f"{self.folder}/received={day}")
 
 
 def count_by_state_in_batches(
@@ -247,14 +254,14 @@ def count_by_state_in_batches(
     receipt at a time; committed days are never merged again.  Returns the
     stored counts."""
     posts, cities = _inputs(spark, tables_dir)
+    batches = ReceivedBatches(posts.select("geo", "received_at"))
     counts = inc.CountStore(spark, store, ["state"], "state string, count bigint")
     small_lookup = cities.count() <= BROADCAST_MAX_ROWS
 
     def merge(day: str) -> None:
-        batch = received_on(posts, day)
-        counts.merge(day, lk.count_by_lookup(batch, cities, "geo", "city", ["state"], broadcast=small_lookup))
+        counts.merge(day, lk.count_by_lookup(batches.on(day), cities, "geo", "city", ["state"], broadcast=small_lookup))
 
-    inc.apply_batches(spark, store, receipt_days(posts), merge, stop_after, skip=counts.seen)
+    inc.apply_batches(spark, store, batches.days, merge, stop_after)
     return counts.table()
 
 
@@ -273,15 +280,15 @@ def upsert_posts_by_day(
     partitioned by UTC day written) by merging one day of receipt at a time:
     new ids are inserted with their first delivery of the batch, stored ids
     are left alone.  Returns the stored table."""
-    posts = read_table(spark, tables_dir, "tweets")
+    batches = ReceivedBatches(read_table(spark, tables_dir, "tweets"))
     table = f"{store}/posts"
 
     def merge(day: str) -> None:
-        batch = dedup_posts(received_on(posts, day)).withColumn("day", utc_day(F.col("created_at")))
+        batch = dedup_posts(batches.on(day)).withColumn("day", utc_day(F.col("created_at")))
         inc.insert_new(table, spark, batch, "tweet_id", "day", STORED_POSTS_SCHEMA)
 
-    inc.apply_batches(spark, store, receipt_days(posts), merge, stop_after)
-    if not is_complete(spark, table):
+    inc.apply_batches(spark, store, batches.days, merge, stop_after)
+    if not inc.has_partitions(spark, table):
         return spark.createDataFrame([], STORED_POSTS_SCHEMA)
     return spark.read.schema(STORED_POSTS_SCHEMA).parquet(table)
 

@@ -21,32 +21,35 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("timestampFormat", TIMESTAMP_FORMAT).json(path)
 
 
-def _pack_arrays(rows_per_array: int):
+def _pack_arrays(array_chars: int):
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending: list[str] = []
+        size = 0
         for pdf in batches:
-            pending.extend(pdf["j"].tolist())
-            while len(pending) >= rows_per_array:
-                chunk, pending = pending[:rows_per_array], pending[rows_per_array:]
-                yield pd.DataFrame({"value": ["[" + ",".join(chunk) + "]"]})
+            for text in pdf["j"]:
+                pending.append(text)
+                size += len(text)
+                if size >= array_chars:
+                    yield pd.DataFrame({"value": ["[" + ",".join(pending) + "]"]})
+                    pending, size = [], 0
         if pending:
             yield pd.DataFrame({"value": ["[" + ",".join(pending) + "]"]})
 
     return pack
 
 
-def write_json_arrays(df: DataFrame, path: str, rows_per_array: int = 10_000) -> None:
+def write_json_arrays(df: DataFrame, path: str, array_chars: int = 64_000_000) -> None:
     """Files that each hold one top-level JSON array of objects on one line.
 
     Rows are serialised to JSON on the JVM; each task then packs consecutive
-    objects into arrays of at most ``rows_per_array``, so memory per task is
-    bounded, and ``maxRecordsPerFile=1`` puts every array in its own file.
-    Fails if ``path`` exists.
+    objects into arrays of about ``array_chars`` characters, so files have a
+    useful size and memory per task is bounded, and ``maxRecordsPerFile=1`` puts
+    every array in its own file.  Fails if ``path`` exists.
     """
     objects = df.select(
         F.to_json(F.struct(*df.columns), {"timestampFormat": TIMESTAMP_FORMAT}).alias("j")
     )
-    arrays = objects.mapInPandas(_pack_arrays(rows_per_array), "value string")
+    arrays = objects.mapInPandas(_pack_arrays(array_chars), "value string")
     arrays.write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)
 
 

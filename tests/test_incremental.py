@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tessera.plans import posts
 from tessera.sources.tables import CITY_STATES_SCHEMA, TWEETS_SCHEMA
@@ -40,8 +43,9 @@ def counts(df):
 
 def test_receipt_days_and_batches(spark, tables):
     feed = spark.read.parquet(os.path.join(tables, "tweets.parquet"))
-    assert posts.receipt_days(feed) == ["2026-03-01", "2026-03-02", "2026-03-03"]
-    assert posts.received_on(feed, "2026-03-02").count() == 4
+    batches = posts.ReceivedBatches(feed)
+    assert batches.days == ["2026-03-01", "2026-03-02", "2026-03-03"]
+    assert batches.on("2026-03-02").count() == 4
 
 
 def test_incremental_counts_resume_and_rerun(spark, tables, tmp_path):
@@ -68,3 +72,37 @@ def test_daily_upsert_resume_and_rerun(spark, tables, tmp_path):
     assert days[2] == dt.date(2026, 3, 1)
     folders = sorted(n for n in os.listdir(os.path.join(store, "posts")) if n.startswith("day="))
     assert folders == ["day=2026-03-01", "day=2026-03-02", "day=2026-03-03"]
+
+
+def without(tables, days, folder):
+    """The same tables without the posts received on ``days`` of March."""
+    feed = SparkSession.getActiveSession().read.parquet(os.path.join(tables, "tweets.parquet"))
+    feed.where(~F.dayofmonth("received_at").isin(days)).write.parquet(os.path.join(folder, "tweets.parquet"))
+    shutil.copytree(os.path.join(tables, "city_states.parquet"), os.path.join(folder, "city_states.parquet"))
+    return folder
+
+
+def test_a_day_that_arrives_after_later_days(spark, tables, tmp_path):
+    early = without(tables, [2], str(tmp_path / "early"))
+    store, stored_posts = str(tmp_path / "store"), str(tmp_path / "posts")
+    assert counts(posts.count_by_state_in_batches(spark, early, store)) == counts(posts.tweets_by_state(spark, early))
+    posts.upsert_posts_by_day(spark, early, stored_posts)
+    assert counts(posts.count_by_state_in_batches(spark, tables, store)) == counts(posts.tweets_by_state(spark, tables))
+    got = posts.upsert_posts_by_day(spark, tables, stored_posts)
+    assert sorted(r.tweet_id for r in got.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_stop_between_a_batch_and_its_marker(spark, tables, tmp_path):
+    """The first batch's files are in place, but neither the committer's
+    ``_SUCCESS`` nor the batch's marker was written."""
+    store, stored_posts = tmp_path / "store", tmp_path / "posts"
+    posts.count_by_state_in_batches(spark, tables, str(store), stop_after=1)
+    posts.upsert_posts_by_day(spark, tables, str(stored_posts), stop_after=1)
+    for folder in (store, stored_posts):
+        for marker in (folder / "_batches").iterdir():
+            marker.unlink()
+    for name in ("_SUCCESS", "._SUCCESS.crc"):
+        (stored_posts / "posts" / name).unlink(missing_ok=True)
+    assert counts(posts.count_by_state_in_batches(spark, tables, str(store))) == counts(posts.tweets_by_state(spark, tables))
+    got = posts.upsert_posts_by_day(spark, tables, str(stored_posts))
+    assert sorted(r.tweet_id for r in got.collect()) == [1, 2, 3, 4, 5, 6]

@@ -29,12 +29,12 @@ def test_state_count_reads_only_the_city_of_posts(spark, data_dir):
     assert "PushedFilters: [IsNotNull(geo)]" in plan
 
 
-def test_receipt_day_filter_reaches_the_scan(spark, data_dir):
+def test_batch_reads_only_its_own_folder(spark, data_dir):
     feed = spark.read.parquet(os.path.join(data_dir, "sf0.01", "tweets.parquet"))
-    plan = executed(posts.received_on(feed, "2026-03-02").select("tweet_id"))
-    # the plan text shortens long metadata, so only the start of the list shows
-    pushed = plan.split("PushedFilters: [", 1)[1]
-    assert pushed.startswith("IsNotNull(received_at), GreaterThanOrEqual(received_at")
+    batches = posts.ReceivedBatches(feed.select("tweet_id", "received_at"))
+    batch = batches.on("2026-03-02").select("tweet_id")
+    assert all("/received=2026-03-02/" in path for path in batch.inputFiles())
+    assert "ReadSchema: struct<tweet_id:bigint>" in executed(batch)
 
 
 def test_pagerank_round_plan_does_not_grow(spark, data_dir, tmp_path):

@@ -68,7 +68,7 @@ def test_json_arrays_and_lines_round_trip(spark, scratch):
     at = dt.datetime(2026, 3, 1, 12, 30, 45, 123456)
     rows = [(1, "a", None, at), (2, "", "x😀é漢", None), (3, None, 'quote " and \\', at)] * 5
     df = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    json_files.write_json_arrays(df, os.path.join(scratch, "arr"), rows_per_array=4)
+    json_files.write_json_arrays(df, os.path.join(scratch, "arr"), array_chars=250)
     json_files.write_json_lines(df, os.path.join(scratch, "lines"))
     arr = json_files.read_json(spark, os.path.join(scratch, "arr"), SCHEMA)
     lines = json_files.read_json(spark, os.path.join(scratch, "lines"), SCHEMA)
@@ -145,3 +145,31 @@ def test_native_libsvm_reader_matches_parser(spark, scratch):
     assert {r.label: r.features for r in parsed.collect()} == native
     wide = libsvm.read_libsvm_files(spark, path, num_features=5).collect()
     assert all(len(r.features) == 5 for r in wide)
+
+
+def test_libsvm_line_ends_and_large_indices(spark):
+    lines = [(0, "1 1:2\r"), (1, "1 1:2"), (2, "1\r"), (3, "1 1:2 5000000000:1"), (4, "1 1:2 99999999999999999999:1")]
+    frame = spark.createDataFrame(lines, "line_id long, line string")
+    kinds = {r.line_id: r.kind for r in libsvm.classify_lines(frame).collect()}
+    assert kinds == {0: "rejected", 1: "point", 2: "rejected", 3: "point", 4: "point"}
+    # valid lines are never lost; a vector too long to build is an error
+    with pytest.raises(ValueError, match="index 5000000000"):
+        libsvm.parse_points(frame.where("line_id < 4"))
+
+
+def test_parsed_lines_are_partitioned_by_their_number_alone(spark):
+    lines = spark.range(6000).selectExpr("id as line_id", "concat('1 1:', id) as line")
+    for tasks in (1, 7):
+        parts = libsvm.spread(lines.repartition(tasks)).select("line_id", F.spark_partition_id().alias("p"))
+        found = {r.line_id: r.p for r in parts.collect()}
+        assert len(set(found.values())) == 3
+        assert tasks == 1 or found == before
+        before = found
+
+
+def test_rank_lines_with_line_separators_in_ids(spark, scratch):
+    ids = ["a\u0085b", "\u2028", "c\u2029", "plain", "q'\\\r\n", ""]
+    ranks = spark.createDataFrame([(i, 0.5) for i in ids], "node string, rank double")
+    write_rank_lines(ranks, os.path.join(scratch, "separators"))
+    back = read_rank_lines(spark, os.path.join(scratch, "separators")).orderBy("line_number").collect()
+    assert [r.node for r in back] == sorted(ids) and {r["rank"] for r in back} == {0.5}
