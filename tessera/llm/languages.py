@@ -29,9 +29,9 @@ SWITCH_PENALTY = 12.0
 LONGEST, BINS = 4, 1 << 18
 # A language is written in a script that has this share of its letters.
 SCRIPT_SHARE = 0.02
-# Distinct words whose scores a task keeps at hand, and the words of a batch
-# of texts that are searched together.
-KEPT_WORDS, BATCH_WORDS = 400_000, 2_000_000
+# Distinct words whose scores a task keeps at hand, words that are searched
+# together, and words that are held as text at once.
+KEPT_WORDS, BATCH_WORDS, SPLIT_WORDS = 400_000, 2_000_000, 200_000
 
 # First and last code points of scripts that tell languages apart (Unicode).
 SCRIPTS = {
@@ -157,25 +157,37 @@ class Detector:
     def label(self, texts: list[str | None]) -> Iterator[tuple[str, float, list[tuple[int, str]]]]:
         """For each text its main language, the share of its letters in that
         language, and its spans as ``(number of words, language)`` in order."""
-        start = 0
-        while start < len(texts):
-            words, size = [], 0
-            while start < len(texts) and (not words or size < BATCH_WORDS):
-                words.append((texts[start] or "").lower().split())
-                size += len(words[-1])
-                start += 1
-            yield from self._label(words)
-
-    def _label(self, texts: list[list[str]]) -> list[tuple[str, float, list[tuple[int, str]]]]:
+        if not self.languages:
+            yield from [(UNDETERMINED, 0.0, [])] * len(texts)
+            return
+        numbered: list[np.ndarray] = []
+        waiting: list[list[str]] = []
+        held = size = 0
+        for text in texts:
+            waiting.append((text or "").lower().split())
+            held += len(waiting[-1])
+            if held >= SPLIT_WORDS:
+                numbered += self._numbers(waiting)
+                size += held
+                waiting, held = [], 0
+            if size >= BATCH_WORDS:
+                yield from self._label(numbered)
+                numbered, size = [], 0
+                if len(self._number) > KEPT_WORDS:
+                    self._forget()
+        yield from self._label(numbered + self._numbers(waiting))
         if len(self._number) > KEPT_WORDS:
             self._forget()
+
+    def _numbers(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Each text's words as rows of the score table."""
         new = list({w for words in texts for w in words if w not in self._number})
-        if new and self.languages:
+        if new:
             self._learn(new)
+        return [np.array([self._number[w] for w in words], dtype=np.int32) for words in texts]
+
+    def _label(self, texts: list[np.ndarray]) -> list[tuple[str, float, list[tuple[int, str]]]]:
         out: list = [(UNDETERMINED, 0.0, [])] * len(texts)
-        if not self.languages:
-            return out
-        number = self._number
         order = sorted(range(len(texts)), key=lambda i: len(texts[i]))
         while order:
             # texts of like length together: padded, they hold few more words
@@ -185,9 +197,9 @@ class Detector:
             lengths = np.array([len(texts[i]) for i in chosen])
             if not lengths.any():
                 continue
-            codes = np.zeros((longest, take), dtype=np.int64)
+            codes = np.zeros((longest, take), dtype=np.int32)
             inside = np.arange(longest)[:, None] < lengths
-            codes.T[inside.T] = [number[w] for i in chosen for w in texts[i]]
+            codes.T[inside.T] = np.concatenate([texts[i] for i in chosen])
             paths = self._viterbi(np.where(inside[:, :, None], self._scores[codes], np.float32(0)))
             letters = np.where(inside, self._letters[codes], 0)
             in_language = np.stack([(letters * (paths == k)).sum(axis=0) for k in range(len(self.languages))], axis=1)
