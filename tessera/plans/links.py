@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.config import broadcast_if_small, complete_attempt, new_attempt, new_work_path
+from tessera.config import complete_attempt, new_attempt, new_work_path, path_exists
 from tessera.operators import graph as g
 from tessera.operators import pagerank as pr
+from tessera.operators.components import connected_components
 from tessera.operators.ordering import number_rows, top_n
 from tessera.sources.rank_text import read_rank_lines, write_rank_lines
 from tessera.sources.tables import read_table
@@ -89,7 +90,19 @@ def _with_entries(adjacency: DataFrame) -> DataFrame:
     their node has.  The per-node counts are joined back rather than taken
     with a window, so a node with very many lines is not one task's work."""
     counts = adjacency.groupBy("node").agg(F.count(F.lit(1)).alias("entries"))
-    return adjacency.join(broadcast_if_small(counts), "node")
+    return adjacency.join(counts, "node")
+
+
+# Rows are repeated in blocks of so many, so that no row ever holds an array as
+# long as its node's number of lines.
+REPEAT_BLOCK = 10_000
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``entries`` says."""
+    blocks = rows.withColumn("_from", F.explode(F.expr(f"sequence(0L, entries - 1, {REPEAT_BLOCK}L)")))
+    here = F.least(F.lit(REPEAT_BLOCK), F.col("entries") - F.col("_from")).cast("int")
+    return blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0).cast("byte"), here))).drop("_from", "_copy")
 
 
 def rank_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,61 +114,69 @@ def rank_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     adjacency = _adjacency(spark, tables_dir)
     share = 1.0 / n if (n := _line_count(adjacency)) else 0.0
-    rows = _with_entries(adjacency)
-    return rows.select(
-        "node", "out_links", F.explode(F.array_repeat(F.lit(share), F.col("entries").cast("int"))).alias("rank")
-    )
+    return _repeated(_with_entries(adjacency)).select("node", "out_links", F.lit(share).alias("rank"))
 
 
-def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Round one's fan-out: ``rank * d / k`` to each of a joined row's k
-    tokens, once per (row, rank entry) pair."""
+def _sent(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, float]:
+    """What each row sends to each of its tokens in round one for one rank
+    entry (``entries, node, contribution``), and the teleport term."""
     adjacency = _adjacency(spark, tables_dir)
     share = 1.0 / n if (n := _line_count(adjacency)) else 0.0
-    rows = _with_entries(adjacency).where(F.size("out_links") > 0)
-    per_token = rows.select(
-        "entries",
-        F.explode("out_links").alias("node"),
-        (F.lit(share) * F.lit(DAMPING) / F.size("out_links")).alias("contribution"),
-    )
-    return per_token.select(
-        "node", F.explode(F.array_repeat("contribution", F.col("entries").cast("int"))).alias("contribution")
+    sent = (
+        _with_entries(adjacency)
+        .where(F.size("out_links") > 0)
+        .select(
+            "entries",
+            F.explode("out_links").alias("node"),
+            (F.lit(share) * F.lit(DAMPING) / F.size("out_links")).alias("contribution"),
+        )
     )
+    return sent, (1 - DAMPING) * share
 
 
-def _first_round(spark: SparkSession, tables_dir: str) -> DataFrame:
-    graph = pr.build_graph(_adjacency(spark, tables_dir), DAMPING, pr.LINES)
-    return pr.advance(graph, graph.start)
+def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round one's fan-out: ``rank * d / k`` to each of a joined row's k
+    tokens, once per (row, rank entry) pair."""
+    return _repeated(_sent(spark, tables_dir)[0]).select("node", "contribution")
 
 
 def rank_inflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round one: the sum each node receives."""
-    return _first_round(spark, tables_dir).select("node", "inflow")
+    sent, _ = _sent(spark, tables_dir)
+    return sent.groupBy("node").agg(F.sum(F.col("contribution") * F.col("entries")).alias("inflow"))
 
 
 def rank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks after round one: what a node received plus the teleport term."""
-    return _first_round(spark, tables_dir).select("node", "rank")
+    sent, teleport = _sent(spark, tables_dir)
+    received = F.sum(F.col("contribution") * F.col("entries"))
+    return sent.groupBy("node").agg((received + F.lit(teleport)).alias("rank"))
 
 
 # ---------------------------------------------------------------------------
 # Whole runs
 
 
-def rank_links(
-    spark: SparkSession,
-    tables_dir: str,
+def rank_links(spark: SparkSession, tables_dir: str, **options) -> pr.RankRun:
+    """:func:`rank_adjacency` over ``link_lines``."""
+    return rank_adjacency(_adjacency(spark, tables_dir), **options)
+
+
+def rank_adjacency(
+    adjacency: DataFrame,
     path: str | None = None,
     mode: str = pr.LINES,
+    damping: float = DAMPING,
     rounds: int = ROUNDS,
     tolerance: float | None = None,
     stop_after: int | None = None,
     save_every: int = 1,
 ) -> pr.RankRun:
-    """Run PageRank over ``link_lines`` with rounds saved under ``path`` (a
-    new work folder by default); an existing ``path`` resumes its run."""
-    path = path or new_work_path(spark, f"pagerank-{mode}")
-    graph = pr.build_graph(_adjacency(spark, tables_dir), DAMPING, mode)
+    """Run PageRank over adjacency rows (``node, out_links``) with rounds saved
+    under ``path`` (a new work folder by default); an existing ``path`` resumes
+    its run."""
+    path = path or new_work_path(adjacency.sparkSession, f"pagerank-{mode}")
+    graph = pr.build_graph(adjacency, damping, mode)
     try:
         return pr.run_rounds(
             graph, path, rounds, tolerance=tolerance, stop_after=stop_after, save_every=save_every
@@ -173,6 +194,45 @@ def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.ranks()
 
 
+def pagerank_from_text(
+    spark: SparkSession, source: str, out: str, damping: float = DAMPING, rounds: int = ROUNDS
+) -> DataFrame:
+    """Whole job from files: rank the pages of the adjacency text under
+    ``source`` (a file or folder), write the ranks as text lines in node order
+    into the new folder ``out``, and return ``node, rank``."""
+    if path_exists(spark, out):
+        raise FileExistsError(f"{out} exists")  # before any work, not after it
+    lines = spark.read.text(source).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    run = rank_adjacency(g.adjacency_rows(lines), damping=damping, rounds=rounds, save_every=FINAL_ONLY_SAVE_EVERY)
+    write_rank_lines(run.ranks(), out)
+    return run.ranks()
+
+
+def pagerank_lines_converged(
+    spark: SparkSession, tables_dir: str, tolerance: float = 1e-6, rounds: int = 100
+) -> DataFrame:
+    """PageRank under adjacency-list rules until a round changes the ranks by
+    less than ``tolerance`` in all, or for ``rounds`` rounds, as ranks can grow
+    without end: ``node, rank, rounds, converged``, to choose the round count."""
+    run = rank_links(spark, tables_dir, rounds=rounds, tolerance=tolerance, save_every=FINAL_ONLY_SAVE_EVERY)
+    converged = run.last_change is not None and run.last_change < tolerance
+    return run.ranks().select("node", "rank", F.lit(run.last_round).alias("rounds"), F.lit(converged).alias("converged"))
+
+
+def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The connected parts of the link graph, whatever the links' direction:
+    every page with the smallest page id of its part and the part's size.
+    Empty tokens name no page."""
+    adjacency = _adjacency(spark, tables_dir)
+    pages = adjacency.select(F.explode(F.concat(F.array("node"), "out_links")).alias("node")).where("node <> ''").distinct()
+    links = adjacency.select("node", F.explode("out_links").alias("target")).where("node <> '' and target <> ''")
+    parts = pages.join(connected_components(links, "node", "target"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
+    sizes = parts.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return parts.join(sizes, "component").select("node", "component", "size")
+
+
 def pagerank_resume(
     spark: SparkSession, tables_dir: str, path: str | None = None, stop_after: int | None = None
 ) -> DataFrame:
@@ -242,13 +302,13 @@ def ranks_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pagerank_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Textbook PageRank, 30 rounds: all nodes kept, dangling rank spread."""
-    return rank_links(spark, tables_dir, mode=pr.STANDARD).ranks()
+    return rank_links(spark, tables_dir, mode=pr.STANDARD, save_every=FINAL_ONLY_SAVE_EVERY).ranks()
 
 
 def pagerank_standard_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Textbook PageRank until the total change of a round is below 1e-6
     (at most 100 rounds), with the number of rounds run."""
-    run = rank_links(spark, tables_dir, mode=pr.STANDARD, rounds=100, tolerance=1e-6)
+    run = rank_links(spark, tables_dir, mode=pr.STANDARD, rounds=100, tolerance=1e-6, save_every=FINAL_ONLY_SAVE_EVERY)
     return run.ranks().select("node", "rank", F.lit(run.last_round).alias("rounds"))
 
 
@@ -268,6 +328,7 @@ REFERENCE_SQL = {
     "rank_contributions": "first_contributions",
     "rank_inflow": "first_inflow",
     "rank_step": "first_step",
+    "link_components": "page_components",
     "pagerank": "ranks_after_30_rounds",
     "pagerank_resume": "ranks_after_30_rounds",
     "pagerank_trace": "rank_history",

@@ -172,10 +172,21 @@ def cluster_label_crosstab(spark: SparkSession, tables_dir: str, k: int = K) ->
 
 
 def kmeans_report(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
-    """Whole job: parse (quarantining malformed lines), fit once, assign,
-    score by silhouette; one row per cluster with size, centre and the
+    """:func:`cluster_lines` over ``point_lines``."""
+    return cluster_lines(_lines(spark, tables_dir), k)
+
+
+def kmeans_from_libsvm(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
+    """:func:`cluster_lines` over a folder of LIBSVM text files."""
+    return cluster_lines(libsvm.read_libsvm_text(spark, folder), k)
+
+
+def cluster_lines(lines: DataFrame, k: int = K) -> DataFrame:
+    """Whole job: parse the lines (quarantining malformed ones), fit once,
+    assign, score by silhouette; one row per cluster with size, centre and the
     silhouette of the whole fit."""
-    parsed = parse(spark, tables_dir, quarantine=new_work_path(spark, "libsvm-rejected"))
+    spark = lines.sparkSession
+    parsed = libsvm.parse_points(lines, quarantine=new_work_path(spark, "libsvm-rejected"))
     with cached(parsed.points) as points:
         model = km.fit(points, k, SEED)
         predicted = km.predict(model, points).persist(StorageLevel.MEMORY_AND_DISK)

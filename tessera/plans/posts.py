@@ -17,7 +17,7 @@ from tessera.operators import lookup as lk
 from tessera.operators.dedup import first_per_key
 from tessera.operators.ordering import top_n
 from tessera.sources import json_files
-from tessera.sources.tables import TWEET_COLUMNS, TWEETS_SCHEMA, read_table
+from tessera.sources.tables import CITY_STATES_SCHEMA, TWEET_COLUMNS, TWEETS_SCHEMA, read_table
 
 # The SQL form of the state count.  Posts are reduced to one row per city
 # value before the join, so the skewed post side never meets the lookup row
@@ -71,6 +71,14 @@ def tweets_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.count_by_lookup(posts, cities, "geo", "city", ["state"])
 
 
+def tweets_by_state_from_json(spark: SparkSession, posts_folder: str, cities_folder: str) -> DataFrame:
+    """:func:`tweets_by_state` from two folders of JSON files: posts and the
+    city lookup, as objects on lines or in top-level arrays."""
+    posts = json_files.read_json(spark, posts_folder, TWEETS_SCHEMA)
+    cities = json_files.read_json(spark, cities_folder, CITY_STATES_SCHEMA)
+    return lk.count_by_lookup(posts, cities, "geo", "city", ["state"])
+
+
 def tweets_by_state_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same counts as :func:`tweets_by_state`, as one SQL statement over
     the registered views."""

@@ -192,13 +192,10 @@ def read_libsvm_text(spark: SparkSession, path: str) -> DataFrame:
     """LIBSVM text files as ``line_id, line`` rows ready for :func:`parse_points`.
 
     Line ids increase with the order of lines within each file split; they
-    are unique but not consecutive.
+    are unique but not consecutive.  A line feed, a carriage return or the two
+    together end a line.
     """
-    from tessera.sources.text import read_lines
-
-    return read_lines(spark, path).select(
-        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
-    )
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
 
 
 def read_libsvm_files(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
