@@ -7,6 +7,7 @@ import pytest
 
 from tessera.operators import graph as g
 from tessera.operators import pagerank as pr
+from tessera.plans import links
 
 # Small graphs as adjacency text and their ranks under the adjacency-list
 # rules (damping 0.85), worked out independently.
@@ -238,3 +239,64 @@ def test_round_plan_does_not_shuffle_edges(spark, scratch):
         assert parent is not None and "Join" in parent
     finally:
         graph.release()
+
+
+def changes(lines, rounds):
+    """Total change of each round under the adjacency-list rules, and the ranks
+    after it, pair by pair."""
+    rows = [(t[0], t[1:]) for t in (line.split(" ") for line in lines)]
+    entries = [(node, 1 / len(rows)) for node, _ in rows]
+    for _ in range(rounds):
+        new = {}
+        for node, rank in entries:
+            for source, links in rows:
+                for target in links if source == node else []:
+                    new[target] = new.get(target, 0) + 0.85 * rank / len(links)
+        new = {node: rank + 0.15 / len(rows) for node, rank in new.items()}
+        old = {}
+        for node, rank in entries:
+            old[node] = old.get(node, 0) + rank
+        yield sum(abs(new.get(n, 0) - old.get(n, 0)) for n in {*new, *old}), new
+        entries = list(new.items())
+
+
+@pytest.mark.parametrize("name,tolerance", [("closed", 1e-3), ("leaky", 1e-2), ("chain", 1e-3), ("dupline", 1e-3)])
+def test_line_ranks_until_they_settle(spark, tmp_path, name, tolerance):
+    lines = GRAPHS[name][0]
+    table = spark.createDataFrame([(i, "f", x) for i, x in enumerate(lines)], "line_id long, source_file string, line string")
+    table.write.parquet(str(tmp_path / "link_lines.parquet"))
+    got = links.pagerank_lines_converged(spark, str(tmp_path), tolerance, rounds=25).collect()
+    for stop, (change, ranks) in enumerate(changes(lines, 25), 1):
+        if change < tolerance:
+            break
+    assert {r["node"]: r["rank"] for r in got} == pytest.approx(ranks)
+    assert {(r["rounds"], r["converged"]) for r in got} == ({(stop, change < tolerance)} if ranks else set())
+
+
+def test_a_folder_is_never_continued_with_another_graph(spark, scratch):
+    run(spark, scratch, GRAPHS["closed"][0], rounds=2)
+    with pytest.raises(ValueError, match="another run"):
+        run(spark, scratch, ["a b", "b c", "c a"], rounds=3)
+    with pytest.raises(ValueError, match="another run"):
+        run(spark, scratch, GRAPHS["closed"][0], mode=pr.STANDARD, rounds=3)
+
+
+def test_ranks_from_text_files(spark, tmp_path):
+    source, out = tmp_path / "crawl", str(tmp_path / "ranks")
+    source.mkdir()
+    (source / "one.txt").write_bytes(b"a b c\r\nb c\r")
+    (source / "two.txt").write_bytes(b"c a\n")
+    got = {r["node"]: r["rank"] for r in links.pagerank_from_text(spark, str(source), out).collect()}
+    assert got == pytest.approx(GRAPHS["closed"][2], rel=1e-8)
+    assert [r["value"].split("'")[1] for r in spark.read.text(out).collect()] == ["a", "b", "c"]
+    with pytest.raises(FileExistsError):
+        links.pagerank_from_text(spark, str(source), out)
+    other = links.pagerank_from_text(spark, str(source), str(tmp_path / "once"), damping=0.5, rounds=1)
+    assert {r["node"]: round(r["rank"], 6) for r in other.collect()} == {"a": 0.333333, "b": 0.25, "c": 0.416667}
+
+
+def test_first_round_jobs_leave_no_cached_table(spark, data_dir):
+    spark.catalog.clearCache()
+    for job in (links.rank_inflow, links.rank_step, links.rank_join, links.rank_contributions):
+        job(spark, os.path.join(data_dir, "sf0.001")).count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
