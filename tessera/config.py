@@ -9,9 +9,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lookup tables at or below this many rows are broadcast to every task.  The
-# row count is measured before the hint is applied, so nothing grows past it.
+# Tables at or below this many rows and bytes are broadcast to every task.  Both
+# are measured before the hint is applied, so nothing grows past them.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 << 20
 
 
 def work_root(spark: SparkSession) -> str:
@@ -44,10 +45,20 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its measured row count is at most
-    ``max_rows``; otherwise leave the join to a shuffle (where adaptive
-    execution splits skewed keys)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and
+    :data:`BROADCAST_MAX_BYTES` bytes, as measured; otherwise leave the join to a
+    shuffle (where adaptive execution splits skewed keys)."""
+    size = F.lit(0)
+    for name, kind in df.dtypes:
+        column = F.col(f"`{name}`")
+        if kind in ("string", "binary"):
+            size = size + F.coalesce(F.octet_length(column), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            size = size + F.coalesce(F.octet_length(F.to_json(F.struct(column))), F.lit(0))
+        else:
+            size = size + F.lit(8)
+    found = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()
+    return F.broadcast(df) if found["rows"] <= max_rows and found["bytes"] <= BROADCAST_MAX_BYTES else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -130,21 +130,17 @@ def approx_distinct_by_lookup(
 ) -> DataFrame:
     """Estimated distinct ``distinct_col`` values per value of ``by``.
 
-    One HyperLogLog sketch is built per fact key (``lg_config_k`` 14 gives a
-    relative standard error near 0.8%, and small sets are counted exactly);
-    the sketches of all keys in a group are then merged.  Only sketches cross
+    Facts meet the (broadcast) lookup first, then each task builds one
+    HyperLogLog sketch per group (``lg_config_k`` 14 gives a relative standard
+    error near 0.8%, and small sets are counted exactly).  Only sketches cross
     the shuffle, and sketches are insensitive to repeated rows.
     """
-    sketches = (
-        facts.where(F.col(fact_key).isNotNull())
-        .groupBy(F.col(fact_key).alias("_key"))
-        .agg(F.hll_sketch_agg(distinct_col, lg_config_k).alias("_sketch"))
-    )
+    values = facts.where(F.col(fact_key).isNotNull()).select(F.col(fact_key).alias("_key"), F.col(distinct_col).alias("_value"))
     right = _keyed(lookup, lookup_key).select(lookup_key, *by).distinct()
     right = broadcast_if_small(right, max_broadcast_rows)
-    joined = sketches.join(right, sketches["_key"] == right[lookup_key], "inner")
-    merged = joined.groupBy(*by).agg(F.hll_union_agg("_sketch").alias("_u"))
-    return merged.select(*by, F.hll_sketch_estimate("_u").cast("double").alias(out_col))
+    joined = values.join(right, values["_key"] == right[lookup_key], "inner")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("_value", lg_config_k))
+    return joined.groupBy(*by).agg(estimate.cast("double").alias(out_col))
 
 
 def keys_with_counts(

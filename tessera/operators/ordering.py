@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,14 +48,15 @@ def number_rows(
     counts = sorted(
         (r["_part"], r["n"]) for r in ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    offsets: list = []
+    if not counts:
+        return ordered.select(F.lit(0).cast("bigint").alias(position_col), *df.columns).limit(0)
+    offsets = [0] * (counts[-1][0] + 1)
     running = 0
     for part, n in counts:
-        offsets += [F.lit(part), F.lit(running)]
+        offsets[part] = running
         running += n
-    if not offsets:
-        return ordered.select(F.lit(0).cast("bigint").alias(position_col), *df.columns).limit(0)
-    start = F.element_at(F.create_map(*offsets), F.col("_part"))
+    # one constant, looked up by position
+    start = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), F.col("_part"))
     local = F.col("_rowid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     position = (start + local + F.lit(1)).cast("bigint").alias(position_col)
     return ordered.select(position, *df.columns)

@@ -159,7 +159,7 @@ def tweets_by_state_distinct_users(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_distinct_users_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct authors per state from merged per-city sketches."""
+    """Estimated distinct authors per state, from one sketch per state."""
     posts, cities = _inputs(spark, tables_dir)
     return lk.approx_distinct_by_lookup(
         posts, cities, "geo", "city", ["state"], "user_id", "users_estimate"
