@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import math
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -92,27 +91,58 @@ def call_steps(calls: DataFrame) -> DataFrame:
     """``conv_id, call_id, step`` for ``conv_id, call_id, uses`` rows: 0 for
     calls that use no other, else one more than the last of those they use.
 
-    Each round takes the calls whose needs are all met, for all conversations
-    at once.  Calls in a circle, or after one, have no row.  Uses of calls that
-    don't exist are ignored.
+    Calls that use one other form chains, which can be as long as a
+    conversation.  They are followed by doubling -- each round, every call
+    points twice as far up its chain -- so a chain of a thousand calls takes ten
+    rounds.  What remains are the calls that use several; a round takes those
+    whose needs are all met, for all conversations at once.  Calls in a circle,
+    or after one, have no row.  Uses of calls that don't exist are ignored.
     """
     work_root(calls.sparkSession)
-    nodes = calls.select("conv_id", "call_id").distinct()
+    key = ["conv_id", "call_id"]
+    nodes = calls.select(*key).distinct()
     needs = (
-        calls.select("conv_id", "call_id", F.explode("uses").alias("used"))
+        calls.select(*key, F.explode("uses").alias("used"))
         .distinct()
         .join(nodes.withColumnRenamed("call_id", "used"), ["conv_id", "used"], "left_semi")
         .checkpoint()
     )
-    ready = nodes.join(needs, ["conv_id", "call_id"], "left_anti").checkpoint()
-    steps = []
-    while not ready.isEmpty():
-        steps.append(ready.withColumn("step", F.lit(len(steps))))
-        left = needs.join(ready.withColumnRenamed("call_id", "used"), ["conv_id", "used"], "left_anti").checkpoint()
-        waiting = needs.select("conv_id", "call_id").distinct()
-        ready = waiting.join(left, ["conv_id", "call_id"], "left_anti").checkpoint()
-        needs = left
-    return reduce(DataFrame.unionByName, steps) if steps else nodes.withColumn("step", F.lit(0))
+    counts = needs.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min("used").alias("start")).checkpoint()
+    chains = _follow(counts.where("n = 1").select(*key, "start", F.lit(1).alias("above")))
+
+    levels = nodes.join(counts, key, "left_anti").withColumn("step", F.lit(0)).checkpoint()
+    tops = chains.select("conv_id", F.col("call_id").alias("used"), "start", "above")
+    waiting = (
+        needs.join(counts.where("n > 1").select(*key, "n"), key)
+        .join(tops, ["conv_id", "used"], "left")
+        .select(*key, "n", F.coalesce("start", "used").alias("start"), (F.coalesce("above", F.lit(0)) + 1).alias("above"))
+        .checkpoint()
+    )
+    while not waiting.isEmpty():
+        met = waiting.join(levels.withColumnRenamed("call_id", "start"), ["conv_id", "start"])
+        step = F.max(F.col("step") + F.col("above")).alias("step")
+        ready = met.groupBy(*key, "n").agg(F.count(F.lit(1)).alias("met"), step).where("met = n").select(*key, "step").checkpoint()
+        if ready.isEmpty():
+            break
+        levels = levels.unionByName(ready).checkpoint()
+        waiting = waiting.join(ready, key, "left_anti").checkpoint()
+    above = chains.join(levels.withColumnRenamed("call_id", "start"), ["conv_id", "start"])
+    return levels.unionByName(above.select(*key, (F.col("step") + F.col("above")).alias("step")))
+
+
+def _follow(chains: DataFrame) -> DataFrame:
+    """Point each call (``conv_id, call_id, start, above``) past all calls of its
+    chain, to the first that is not in ``chains``; circles stay inside."""
+    chains = chains.checkpoint()
+    for _ in range(chains.count().bit_length()):
+        onward = chains.select("conv_id", F.col("call_id").alias("start"), F.col("start").alias("next"), F.col("above").alias("more"))
+        further = chains.join(onward, ["conv_id", "start"], "left").checkpoint()
+        chains = further.select(
+            "conv_id", "call_id", F.coalesce("next", "start").alias("start"), (F.col("above") + F.coalesce("more", F.lit(0))).alias("above")
+        )
+        if further.where("next is not null").isEmpty():
+            break
+    return chains
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import json
+import random
 
-from tessera.llm.tool_calls import canonical_json, link_tool_calls, schema_problem
+from tessera.llm.tool_calls import call_steps, canonical_json, link_tool_calls, schema_problem
 
 CALLS = "conv_id bigint, turn bigint, call_id string, name string, arguments string, uses array<string>, step string"
 RESULTS = "conv_id bigint, turn bigint, call_id string, content string, problem int"
@@ -40,6 +41,21 @@ def test_order_problems_and_canonical_form(spark):
     assert json.loads(got[3, "a"]["message"])["result"] == "first"
 
 
+def test_steps_of_long_chains_and_joints_equal_a_walk(spark):
+    rng = random.Random(3)
+    uses = {i: [] if i == 0 else [i - 1] for i in range(150)}  # one long chain
+    for i in range(150, 260):  # then calls that use up to three earlier ones
+        uses[i] = rng.sample(range(i), rng.randint(0, 3))
+    uses |= {300: [301], 301: [302], 302: [300], 303: [302], 304: [303, 5]}  # a circle, and calls after it
+    steps: dict = {}
+    for i in range(260):
+        steps[i] = max((steps[u] + 1 for u in uses[i]), default=0)
+    rows = [(c, str(i), [str(u) for u in used]) for c in (1, 2) for i, used in uses.items()]
+    got = call_steps(spark.createDataFrame(rows, "conv_id bigint, call_id string, uses array<string>")).collect()
+    assert {(r["conv_id"], int(r["call_id"])): r["step"] for r in got} == {(c, i): s for c in (1, 2) for i, s in steps.items()}
+    assert len(got) == 520
+
+
 def test_empty_tables(spark):
     assert link(spark, [], []) == {}
 
