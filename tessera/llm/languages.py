@@ -30,8 +30,8 @@ LONGEST, BINS = 4, 1 << 18
 # A language is written in a script that has this share of its letters.
 SCRIPT_SHARE = 0.02
 # Distinct words whose scores a task keeps at hand, words that are searched
-# together, and words that are held as text at once.
-KEPT_WORDS, BATCH_WORDS, SPLIT_WORDS = 400_000, 2_000_000, 200_000
+# together, words that are held as text at once, and new ones scored at once.
+KEPT_WORDS, BATCH_WORDS, SPLIT_WORDS, LEARNT_WORDS = 300_000, 1_500_000, 100_000, 10_000
 
 # First and last code points of scripts that tell languages apart (Unicode).
 SCRIPTS = {
@@ -182,8 +182,8 @@ class Detector:
     def _numbers(self, texts: list[list[str]]) -> list[np.ndarray]:
         """Each text's words as rows of the score table."""
         new = list({w for words in texts for w in words if w not in self._number})
-        if new:
-            self._learn(new)
+        for start in range(0, len(new), LEARNT_WORDS):
+            self._learn(new[start : start + LEARNT_WORDS])
         return [np.array([self._number[w] for w in words], dtype=np.int32) for words in texts]
 
     def _label(self, texts: list[np.ndarray]) -> list[tuple[str, float, list[tuple[int, str]]]]:

@@ -35,7 +35,7 @@ MARGIN = 0.17
 # A bucket is compared in blocks of so many documents or shingle bytes.
 BLOCK_DOCS, BLOCK_BYTES = 2048, 16 << 20
 # Characters hashed at once in a task.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 _HASH_BITS = np.uint64(44)
 _SKETCH = "id bigint, word_hash bigint, word_hash2 bigint, registers binary, shingles binary, bytes bigint"
@@ -65,11 +65,11 @@ def prob_minhash(doc: np.ndarray, key: np.ndarray, weight: np.ndarray, docs: int
     return (best & np.uint64(0xFFFF)).astype(np.uint16).reshape(docs, registers)
 
 
-def _slices(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
+def _slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """Word lines of consecutive texts, about ``SLICE_CHARS`` at a time."""
     start, lines, size = 0, [], 0
     for place, text in enumerate(texts):
-        lines.append(word_line(text))
+        lines.append(word_line(text.as_py()))
         size += len(lines[-1])
         if size >= SLICE_CHARS:
             yield start, lines
@@ -82,7 +82,7 @@ def _sketches(words: int, registers: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            for start, lines in _slices(batch.column(1).to_pylist()):
+            for start, lines in _slices(batch.column(1)):
                 doc, value = shingle_hashes(lines, words)
                 ordered = np.sort((doc.astype(np.uint64) << _HASH_BITS) | (value >> (np.uint64(64) - _HASH_BITS)))
                 first = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]) != 0)
