@@ -44,7 +44,7 @@ SAMPLE_DOCUMENTS, DICTIONARY_BYTES = 2000, 64 << 10
 # Documents in a file.
 FILE_DOCUMENTS = 8192
 # Distinct words whose ids a task keeps at hand.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 340_000
 
 # A full stop or comma between a letter or digit and white space: always a
 # token border, so cutting there changes no ids and leaves fewer distinct words.
