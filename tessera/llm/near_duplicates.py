@@ -1,13 +1,13 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
-Every document is a set of word shingles weighted by how often they occur.
-ProbMinHash (Ertl, "ProbMinHash -- A Class of Locality-Sensitive Hash
-Algorithms for the (Probability) Jaccard Similarity", 2020) lets each shingle
-arrive at random times, at a rate given by its weight; a register keeps the
-shingle that reached it first.  Two documents agree in a register with the
-probability Jaccard similarity of their weighted shingles.  Documents that
-agree on a whole band of registers meet in a bucket, where pairs are verified
-on their shingle sets.
+Every document is a set of word shingles.  ProbMinHash (Ertl, "ProbMinHash -- A
+Class of Locality-Sensitive Hash Algorithms for the (Probability) Jaccard
+Similarity", 2020) lets each shingle arrive at random times, at a rate given by
+its weight; a register keeps the shingle that reached it first.  All shingles
+weigh the same, however often they occur, so that two documents agree in a
+register about as often as their shingle sets are alike.  Documents that agree
+on a whole band of registers meet in a bucket, where pairs are verified on
+their shingle sets.
 """
 
 from __future__ import annotations
@@ -86,11 +86,9 @@ def _sketches(words: int, registers: int):
                 doc, value = shingle_hashes(lines, words)
                 ordered = np.sort((doc.astype(np.uint64) << _HASH_BITS) | (value >> (np.uint64(64) - _HASH_BITS)))
                 first = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]) != 0)
-                count = np.diff(first, append=len(ordered))
                 distinct = ordered[first]
                 doc = (distinct >> _HASH_BITS).astype(np.int64)
-                weight = 1.0 + np.log(count)
-                found = prob_minhash(doc, mix(distinct & np.uint64(2**44 - 1)), weight, len(lines), registers)
+                found = prob_minhash(doc, mix(distinct & np.uint64(2**44 - 1)), np.ones(len(doc)), len(lines), registers)
                 short = ((distinct >> np.uint64(12)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
                 ends = np.searchsorted(doc, np.arange(len(lines) + 1))
                 digest = np.frombuffer(

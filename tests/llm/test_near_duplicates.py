@@ -55,6 +55,16 @@ def test_classes_equal_brute_force(spark):
     assert got == brute_force(rows)
 
 
+def test_copies_that_repeat_a_passage_are_found(spark):
+    """Copies hold the same notice once and 200 times."""
+    rows = []
+    for text in range(8):
+        body, notice = (" ".join(f"{kind}{text}x{i}" for i in range(n)) for kind, n in (("b", 200), ("n", 100)))
+        rows += [(text * 10, f"{body} {notice}"), (text * 10 + 1, f"{body} {' '.join([notice] * 200)}")]
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(frame(spark, rows)).collect()}
+    assert got == brute_force(rows) == {i: i // 10 * 10 for i, _ in rows}
+
+
 def test_odd_rows(spark):
     long = " ".join(str(i) for i in range(300_000))
     rows = [(1, None), (2, None), (3, ""), (4, long), (5, long + " end"), (None, long), (6, "a b c d e f"), (6, "a b c d e f"), (7, "a b c d e f")]
