@@ -5,7 +5,9 @@ make a table's bucket.  A neighbour often falls into a slot beside the query's,
 so buckets are visited in the order of the estimated chance that a neighbour at
 the usual distance lies there, as far as a table has to go to hold it with the
 wanted probability.  The candidates of all tables are ranked by their exact
-distance.
+distance.  Where the last wanted one is farther away than usual, the buckets are
+visited again for its distance, so that sparse regions are searched as well as
+dense ones.
 """
 
 from __future__ import annotations
@@ -76,9 +78,9 @@ class HashTable:
     def __init__(self, vectors: np.ndarray, distance: float, reach: float, seed: int):
         random = np.random.default_rng(seed)
         self._axes = random.normal(size=(vectors.shape[1], HASHES))
-        self._width, self._distance = WIDTH * distance, distance
+        self._width = WIDTH * distance
         self._shift = random.uniform(0, self._width, HASHES)
-        self._steps = random.normal(size=(400, HASHES)) * distance
+        self._steps = random.normal(size=(400, HASHES))
         self._reach = reach
         slots = np.floor(self._project(vectors) / self._width)
         self._low = slots.min(axis=0)
@@ -90,8 +92,9 @@ class HashTable:
     def _project(self, vectors: np.ndarray) -> np.ndarray:
         return vectors @ self._axes + self._shift
 
-    def visited(self, query: np.ndarray) -> np.ndarray:
-        """Whether each bucket is visited for ``query``.
+    def visited(self, query: np.ndarray, distance: float) -> np.ndarray:
+        """Whether each bucket is visited for neighbours of ``query`` at
+        ``distance``.
 
         A neighbour's projections are normally distributed around the query's,
         which gives each slot's chance; a bucket's is their product.  Buckets
@@ -100,31 +103,48 @@ class HashTable:
         """
         place = self._project(query[None, :])[0]
         every = np.arange(HASHES)
+        width = self._width / distance
         # the slots from the lowest to the highest in use, in units of distance
-        border = ((self._low[:, None] + np.arange(self._count + 1)) * self._width - place[:, None]) / self._distance
+        border = ((self._low[:, None] + np.arange(self._count + 1)) * self._width - place[:, None]) / distance
         chance = np.log(np.maximum(np.diff(_normal_cdf(border), axis=1), 1e-300))
-        slot = np.floor((place + self._steps) / self._width)
-        left = (slot * self._width - place) / self._distance
-        own = np.log(np.maximum(_normal_cdf(left + WIDTH) - _normal_cdf(left), 1e-300)).sum(axis=1)
+        slot = np.floor((place + self._steps * distance) / self._width)
+        left = (slot * self._width - place) / distance
+        own = np.log(np.maximum(_normal_cdf(left + width) - _normal_cdf(left), 1e-300)).sum(axis=1)
         return chance[every, self._buckets].sum(axis=1) >= np.quantile(own, 1 - self._reach)
 
 
+def _candidates(
+    tables: list[HashTable], vectors: np.ndarray, query: np.ndarray, others: np.ndarray, neighbours: int, distance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Places and distances of the vectors among ``others`` in visited buckets,
+    or of all others if those are too few."""
+    candidate = np.zeros(len(vectors), dtype=bool)
+    for table in tables:
+        candidate |= table.visited(query, distance)[table.bucket_of]
+    candidate &= others
+    chosen = np.flatnonzero(candidate if np.count_nonzero(candidate) >= neighbours else others)
+    return chosen, np.sqrt(((vectors[chosen] - query) ** 2).sum(axis=1))
+
+
 def search_block(
     ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, neighbours: int, distance: float
 ) -> Iterator[tuple[int, int, float]]:
     """``(query id, vector id, distance)`` of each query's nearest candidates in
-    a block, nearest first.  A query with too few candidates looks at all."""
+    a block, nearest first.
+
+    ``distance`` is the usual one of the last wanted neighbour.  A query whose
+    last one found is farther away searches again at that distance, which no
+    true neighbour exceeds.  A query with too few candidates looks at all.
+    """
     reach = 1 - (1 - RECALL) ** (1 / TABLES)
     tables = [HashTable(vectors, distance, reach, SEED + t) for t in range(TABLES)]
     for query_id, query in zip(query_ids.tolist(), queries):
-        candidate = np.zeros(len(ids), dtype=bool)
-        for table in tables:
-            candidate |= table.visited(query)[table.bucket_of]
-        candidate &= ids != query_id
-        if np.count_nonzero(candidate) < neighbours:
-            candidate = ids != query_id
-        chosen = np.flatnonzero(candidate)
-        away = np.sqrt(((vectors[chosen] - query) ** 2).sum(axis=1))
+        others = ids != query_id
+        chosen, away = _candidates(tables, vectors, query, others, neighbours, distance)
+        if len(chosen) >= neighbours and len(chosen) < np.count_nonzero(others):
+            last = float(np.partition(away, neighbours - 1)[neighbours - 1])
+            if last > distance:
+                chosen, away = _candidates(tables, vectors, query, others, neighbours, last)
         for place in np.lexsort((ids[chosen], away))[:neighbours]:
             yield query_id, int(ids[chosen[place]]), float(away[place])
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 
 from tessera.llm import vector_search
-from tessera.llm.vector_search import nearest_neighbours
+from tessera.llm.vector_search import nearest_neighbours, search_block
 
 SCHEMA = "id bigint, vector array<float>, length int, block string"
 
@@ -38,6 +38,20 @@ def test_recall_against_brute_force(spark, monkeypatch):
     assert hits / 400 >= 0.9
 
 
+def test_recall_in_sparse_regions():
+    """A fifth of the vectors lie farther out, and farther apart."""
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(8000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids = np.arange(8000)
+    vectors[ids % 5 == 0] *= 1.6
+    usual = np.quantile([np.sort(np.linalg.norm(vectors - vectors[i], axis=1))[10] for i in range(200)], 0.75)
+    for asked in (ids[ids % 5 == 0][:40], ids[ids % 5 == 1][:40]):
+        found = {(q, v) for q, v, _ in search_block(ids, vectors, asked, vectors[asked], 10, usual)}
+        true = {(q, v) for q in asked.tolist() for v in np.argsort(np.linalg.norm(vectors - vectors[q], axis=1))[1:11].tolist()}
+        assert len(found & true) / len(true) >= 0.9
+
+
 def test_odd_vectors_and_ties(spark):
     good = [(i, [1.0, float(i // 3)]) for i in range(9)]
     bad = [(20, None), (21, []), (22, [0.0, 0.0]), (23, [1.0, None]), (24, [float("nan"), 1.0]), (25, [float("inf"), 1.0]), (None, [1.0, 1.0]), (26, [1.0, 0.0, 0.0])]
