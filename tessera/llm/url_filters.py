@@ -27,9 +27,6 @@ DAMPING = 0.85
 # Rounds end when all scores together change by less than this share of the
 # seeds, which takes 57 rounds at most.
 TOLERANCE = 1e-4
-# A host needs this much distrust, and more than trust, to be blocked.  A seed
-# starts with 0.15.
-LEAST_DISTRUST = 0.01
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # The host in a link to a named host, with or without a scheme.
@@ -131,8 +128,9 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     A page that a rule fits gets the rule's verdict.  Hosts with most pages
     allowed by rules are trusted seeds, those with most pages blocked are
     distrusted ones.  A page without a rule is blocked if its host has more
-    distrust than trust, and at least ``LEAST_DISTRUST``; otherwise, and
-    without a host or any evidence, it is allowed.  Null html has no links.
+    distrust than trust, however little: a blocked host's distrust is split
+    over all that link to it, so large link farms get small shares.  Otherwise,
+    and without a host or any evidence, it is allowed.  Null html has no links.
     """
     ruled = match_rules(pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")), rules)
     allowed, blocked = (F.avg(F.coalesce(F.col("ruled") == verdict, F.lit(False)).cast("int")) for verdict in ("allow", "block"))
@@ -140,7 +138,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     seeds = ruled.where("host <> ''").groupBy("host").agg(kind.alias("kind")).where("kind is not null")
     links = host_links(pages.select(url_host(F.col("url")).alias("host"), "html"))
     scores = propagate(links, seeds)
-    by_host = F.when((F.col("distrust") > F.col("trust")) & (F.col("distrust") >= LEAST_DISTRUST), "block").otherwise("allow")
+    by_host = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
     return ruled.join(broadcast_if_small(scores), "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", by_host).alias("verdict"),
         F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"),

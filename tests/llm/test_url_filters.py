@@ -50,6 +50,14 @@ def test_company_decides_without_a_rule(spark):
     assert got == [(1, "allow"), (2, "allow"), (3, "block"), (4, "block"), (5, "allow"), (5, "allow"), (6, "allow")]
 
 
+def test_large_link_farms_are_blocked(spark):
+    pages = [(0, "http://bad.net/es/", None), (1, "http://other.org/", "<a href='http://far.org/'>")]
+    pages += [(i, f"http://farm{i}.org/", "<a href='http://bad.net/es/'>") for i in range(2, 202)]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in judge_pages(table, rules(spark)).collect()}
+    assert got == {i: "allow" if i == 1 else "block" for i in range(202)}
+
+
 def test_scores_equal_power_iteration(spark):
     rng = np.random.default_rng(4)
     counts = rng.integers(0, 4, (8, 8)) * (rng.random((8, 8)) < 0.4)
