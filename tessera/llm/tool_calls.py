@@ -1,7 +1,7 @@
 """Link the tool calls of conversations to their results.
 
-Calls and results meet in a join on their identifier.  Calls that use other
-calls' results come after those.  Arguments are checked against the tool's
+Calls and results meet by their identifier, and by their order where it is used
+again.  Calls that use other calls' results come after those.  Arguments are checked against the tool's
 schema, and every linked call is written as canonical JSON, so that equal calls
 are equal texts.
 """
@@ -12,7 +12,7 @@ import json
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.config import broadcast_if_small, work_root
@@ -145,36 +145,101 @@ def _follow(chains: DataFrame) -> DataFrame:
     return chains
 
 
+def pair_calls(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """``conv_id, call_id, call, result, reused``: every different call and
+    result once, in one row if they belong together.
+
+    Where an identifier is used again, its calls and results are read by turn.
+    Results answer the calls since the results before them, in order; if there
+    are fewer results than calls, they answer the last ones.  Results ahead of
+    all calls come last.  ``call.number`` counts an identifier's calls.
+    """
+    key = ["conv_id", "call_id"]
+    asked = calls.select(*key, "turn", "name", "arguments", "uses", F.lit(0).alias("answer"))
+    answers = results.select(*key, "turn", "content", F.lit(1).alias("answer"))
+    rows = asked.unionByName(answers, allowMissingColumns=True).dropna(subset=key).distinct()
+
+    content = ["turn", "answer", "name", "arguments", "uses", "content"]
+    every = Window.partitionBy(*key)
+    ordered = every.orderBy(*content)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_call = 1 - F.col("answer")
+    asked_again = F.when((F.col("answer") == 0) & (F.lag("answer").over(ordered) == 1), 1).otherwise(0)
+    rows = (
+        rows.withColumn("asked_again", asked_again)
+        .withColumn("run", F.sum("asked_again").over(so_far))
+        .withColumn("number", F.sum(is_call).over(so_far))
+        .withColumn("reused", (F.sum(is_call).over(every) > 1) | (F.sum("answer").over(every) > 1))
+        .withColumn("first_run", F.min(F.when(F.col("answer") == 0, F.col("run"))).over(every))
+        .withColumn("early", F.coalesce(F.col("run") < F.col("first_run"), F.lit(False)))
+        .withColumn("run", F.greatest("run", "first_run"))
+    )
+    run = Window.partitionBy(*key, "run")
+    unanswered = F.greatest(F.sum(is_call - F.col("answer")).over(run), F.lit(0))
+    place = F.row_number().over(Window.partitionBy(*key, "run", "answer").orderBy("early", *content))
+    return (
+        rows.withColumn("unanswered", unanswered)
+        .withColumn("place", place + F.col("answer") * F.col("unanswered"))
+        .groupBy(*key, "run", "place")
+        .agg(
+            F.max(F.when(F.col("answer") == 0, F.struct("turn", "number", "name", "arguments", "uses"))).alias("call"),
+            F.max(F.when(F.col("answer") == 1, F.struct("turn", "content"))).alias("result"),
+            F.max("reused").alias("reused"),
+        )
+        .select(*key, "call", "result", "reused")
+    )
+
+
+def _numbered_uses(calls: DataFrame) -> DataFrame:
+    """``conv_id, call_id, uses`` with numbered identifiers, for
+    :func:`call_steps`, from ``conv_id, call_id, turn, number, uses`` rows.
+
+    A use means the identifier's last call up to the user's turn, or else its
+    first; a call that uses its own identifier means the call before it.
+    """
+    own = F.concat_ws(":", "number", "call_id")
+    used = calls.select("conv_id", own.alias("user"), F.col("call_id").alias("user_id"), F.col("number").alias("user_number"), "turn", F.explode("uses").alias("call_id"))
+    known = calls.select("conv_id", "call_id", "turn", "number")
+    so_far = Window.partitionBy("conv_id", "call_id").orderBy("turn", F.col("user").isNotNull(), "number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    meant = F.when(F.col("user_id") == F.col("call_id"), F.greatest(F.col("user_number") - 1, F.lit(1))).otherwise(F.coalesce("last", F.lit(1)))
+    uses = (
+        used.unionByName(known, allowMissingColumns=True)
+        .withColumn("last", F.last("number", ignorenulls=True).over(so_far))
+        .where("user is not null")
+        .select("conv_id", F.col("user").alias("call_id"), F.array(F.concat_ws(":", meant, "call_id")).alias("uses"))
+    )
+    return calls.select("conv_id", own.alias("call_id"), F.array().cast("array<string>").alias("uses")).unionByName(uses)
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """``conv_id, call_id, step, turn, name, message, problem``: one row for each
-    identifier in a conversation, in use by a call, a result or both.
+    call with its result, and for each result without a call.
 
     ``calls``: ``conv_id, turn, call_id, name, arguments`` (JSON) and ``uses``
     (identifiers of other calls); ``results``: ``conv_id, turn, call_id,
     content``; ``tools``: ``name, parameters`` (JSON schema), one row a tool.
 
-    An identifier that repeats stands for its first call and first result.
-    ``problem`` says what is wrong (no call, unknown tool, arguments that are no
+    Exact repeats of a call or result count once.  If different ones share an
+    identifier in a conversation, each is kept (see :func:`pair_calls`), and
+    ``problem`` ends in "identifier is reused".  Before that, it says what is wrong (no call, unknown tool, arguments that are no
     JSON or break the schema, no result, circular use) and is null otherwise;
     missing arguments are an empty object.  Sorting a conversation by ``step,
     turn, call_id`` puts every call after those it uses.  Rows with a null
     conversation or identifier are left out.
     """
-    key = ["conv_id", "call_id"]
-    first_calls = (
-        calls.dropna(subset=key).groupBy(*key).agg(F.min(F.struct("turn", "name", "arguments", "uses")).alias("call")).select(*key, "call.*").checkpoint()
-    )
-    first_results = results.dropna(subset=key).groupBy(*key).agg(F.min(F.struct("turn", "content")).alias("result"))
+    work_root(calls.sparkSession)
+    pairs = pair_calls(calls, results).withColumn("node", F.concat_ws(":", "call.number", "call_id")).checkpoint()
+    steps = call_steps(_numbered_uses(pairs.where("call is not null").select("conv_id", "call_id", "call.*")))
     schemas = tools.groupBy("name").agg(F.min("parameters").alias("parameters"))
     write = F.pandas_udf(_write, "message string, problem string")
     linked = (
-        first_calls.join(first_results, key, "full")
-        .join(call_steps(first_calls), key, "left")
+        pairs.select("*", "call.name", "call.arguments", F.coalesce("call.turn", "result.turn").alias("turn"), "result.content")
+        .join(steps.select("conv_id", F.col("call_id").alias("node"), "step"), ["conv_id", "node"], "left")
+        .withColumn("step", F.when(F.col("call").isNotNull(), F.col("step")))
         .join(broadcast_if_small(schemas), "name", "left")
-        .withColumn("turn", F.coalesce("turn", "result.turn"))
-        .withColumn("content", F.col("result.content"))
         .withColumn("answered", F.when(F.col("result").isNotNull(), True))
         .withColumn("written", write(F.struct("call_id", "name", "arguments", "parameters", "content", "answered")))
     )
     circular = F.when(F.col("step").isNull() & F.col("name").isNotNull(), "circular use")
-    return linked.select(*key, "step", "turn", "name", F.col("written.message").alias("message"), F.coalesce(circular, "written.problem").alias("problem"))
+    problem = F.concat_ws("; ", F.coalesce(circular, "written.problem"), F.when(F.col("reused"), "identifier is reused"))
+    return linked.select("conv_id", "call_id", "step", "turn", "name", F.col("written.message").alias("message"), F.nullif(problem, F.lit("")).alias("problem"))

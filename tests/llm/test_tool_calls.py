@@ -15,7 +15,7 @@ def link(spark, calls, results):
     rows = link_tool_calls(
         spark.createDataFrame([(*c, "x") for c in calls], CALLS), spark.createDataFrame([(*r, 0) for r in results], RESULTS), tools
     )
-    return {(r["conv_id"], r["call_id"]): r for r in rows.collect()}
+    return rows.collect()
 
 
 def test_order_problems_and_canonical_form(spark):
@@ -30,15 +30,33 @@ def test_order_problems_and_canonical_form(spark):
         (None, 1, "a", "f", "{}", None), (4, 1, None, "f", "{}", None), (5, 1, "a", None, None, None),
     ]
     results = [(1, 8, i, f"result {i}") for i in "abcpq"] + [(2, 9, "a", "x"), (2, 9, "b", None), (2, 9, "d", ""), (3, 2, "a", "first"), (3, 3, "a", "second"), (3, 1, "z", "stray")]
-    got = link(spark, calls, results)
+    rows = link(spark, calls, results)
+    again = sorted((r["turn"], json.loads(r["message"])["result"], r["problem"]) for r in rows if (r["conv_id"], r["call_id"]) == (3, "a"))
+    assert again == [(1, "first", "identifier is reused"), (3, "second", "no call; identifier is reused"), (4, None, "no result; identifier is reused")]
+    got = {(r["conv_id"], r["call_id"]): r for r in rows if (r["conv_id"], r["call_id"]) != (3, "a")}
+    assert len(got) == len(rows) - 3
     assert {k: r["step"] for k, r in got.items() if k[0] == 1} == {(1, "a"): 0, (1, "b"): 1, (1, "c"): 2, (1, "p"): None, (1, "q"): None}
     assert got[1, "c"]["message"] == '{"arguments":{"n":3,"tags":["b"]},"id":"c","name":"f","result":"result c"}'
     assert {k: r["problem"] for k, r in got.items()} == {
         (1, "a"): "arguments.n is out of range", (1, "b"): None, (1, "c"): None, (1, "p"): "circular use", (1, "q"): "circular use",
         (2, "a"): "unknown tool", (2, "b"): "arguments are not JSON", (2, "c"): "no result", (2, "d"): "arguments.n is missing",
-        (3, "a"): None, (3, "z"): "no call", (5, "a"): "no call",
+        (3, "z"): "no call", (5, "a"): "no call",
     }
-    assert json.loads(got[3, "a"]["message"])["result"] == "first"
+
+
+def test_identifiers_that_start_again_each_turn(spark):
+    # made-up calls: every turn has a call 0, and a call 1 that uses it
+    calls = [(1, t, str(i), "f", f'{{"n": {t + i}}}', ["0"] if i else []) for t in (1, 3, 5) for i in (0, 1)]
+    results = [(1, t + 1, str(i), f"result {t + i}") for t in (1, 3, 5) for i in (0, 1) if t + i != 3]
+    # two calls at once, with two results
+    calls += [(2, 1, "a", "f", '{"n": 1}', None), (2, 1, "a", "f", '{"n": 2}', None)]
+    results += [(2, 2, "a", "result 1"), (2, 2, "a", "result 2")]
+    rows = link(spark, calls + calls, results + results)
+    got = sorted((r["conv_id"], r["turn"], r["call_id"], r["step"], json.loads(r["message"])["arguments"]["n"], json.loads(r["message"])["result"]) for r in rows)
+    assert got == [(1, t, str(i), i, t + i, None if t + i == 3 else f"result {t + i}") for t in (1, 3, 5) for i in (0, 1)] + [
+        (2, 1, "a", 0, 1, "result 1"), (2, 1, "a", 0, 2, "result 2")
+    ]
+    assert all(r["problem"].endswith("identifier is reused") for r in rows)
 
 
 def test_steps_of_long_chains_and_joints_equal_a_walk(spark):
@@ -57,7 +75,7 @@ def test_steps_of_long_chains_and_joints_equal_a_walk(spark):
 
 
 def test_empty_tables(spark):
-    assert link(spark, [], []) == {}
+    assert link(spark, [], []) == []
 
 
 def test_schema_keywords():
