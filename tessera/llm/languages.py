@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.config import broadcast_if_small, work_root
 from tessera.sources.tables import read_table
 
 UNDETERMINED = "und"
 # Labelled documents the model is trained on: about so many, spread over all.
 TRAINING_DOCUMENTS = 4000
+# Of every language at least about so many, or all there are.
+LANGUAGE_DOCUMENTS = 100
 # What a change of language costs, in natural logarithms of probability: about
 # three words' worth of evidence, so single foreign words don't make a span.
 SWITCH_PENALTY = 12.0
@@ -261,10 +264,16 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> bytes:
     """A model from about ``TRAINING_DOCUMENTS`` of the labelled rows that are
-    not held out, chosen by a hash of the id."""
+    not held out, and at least about ``LANGUAGE_DOCUMENTS`` of each label,
+    chosen by a hash of the id."""
+    work_root(docs.sparkSession)
     labelled = docs.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(id_col))
-    chosen = F.pmod(F.xxhash64(F.col(id_col)), F.lit(max(labelled.count(), 1))) < TRAINING_DOCUMENTS
-    sample = labelled.where(chosen).select(F.col(text_col).alias("text"), F.col(label_col).alias("lang")).repartition(1)
+    sizes = labelled.groupBy(F.col(label_col).alias("lang")).agg(F.count(F.lit(1)).alias("size")).checkpoint()
+    total = sizes.agg(F.sum("size")).first()[0] or 1
+    place = F.xxhash64("id")
+    chosen = (F.pmod(place, F.lit(total)) < TRAINING_DOCUMENTS) | (F.pmod(place, "size") < LANGUAGE_DOCUMENTS)
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("lang"))
+    sample = rows.join(broadcast_if_small(sizes), "lang").where(chosen).select("text", "lang").repartition(1)
     found = sample.mapInArrow(_train, "model binary").first()
     return bytes(found["model"]) if found else train([], [])
 

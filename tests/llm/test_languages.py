@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tessera.llm.languages import Detector, held_out, keep_determined, train, with_languages
+from tessera.llm.languages import Detector, held_out, keep_determined, train, train_on, with_languages
 from tessera.sources.tables import read_table
 
 # Made-up languages: each has letters of its own.
@@ -62,6 +62,14 @@ def test_tables_with_nulls_and_clashing_columns(spark):
     assert {(r["doc_id"], r["lang"]) for r in kept.collect()} == {(i, x) for i, _, x, _ in rows[:80]} | {(101, "bb"), (None, "aa")}
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr("tessera.llm.languages.TRAINING_DOCUMENTS", 20)
+    rng = random.Random(6)
+    rows = [(i, sentence(x, 20, rng), x) for i, x in enumerate(["aa", "bb"] * 1000 + ["gr"] * 4)]
+    model = train_on(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert sorted(Detector(model).languages) == ["aa", "bb", "gr"]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id bigint, text string, lang string")
     assert with_languages(docs).select("language.lang", "language.score").collect() == [("und", 0.0)]
