@@ -10,6 +10,8 @@ Documents found this way are checked shingle by shingle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,21 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}_]+"), "")
 
 
-def shingles(df: DataFrame, id_name: str, id_col: str, text_col: str, words: int = SHINGLE_WORDS) -> DataFrame:
+def shingles(df: DataFrame, id_name: str, id_col: str, text_col: str, words: int = SHINGLE_WORDS, shorter: Sequence[int] = ()) -> DataFrame:
     """``<id_name>, shingles``: each text's runs of ``words`` words in order,
-    repeats included.  A shorter text is one shingle; texts without words and
-    rows with a null id are left out."""
+    repeats included, then its runs of each length in ``shorter``.  A text with
+    fewer words is one shingle; texts without words and rows with a null id are
+    left out."""
     # a generator's output is computed once, while a plain column would be
     # computed again for every element the lambda below reads it for
     split = df.select(F.col(id_col).alias(id_name), F.explode(F.array(_words(F.col(text_col)))).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (words - 1), F.lit(1)))
+
+    def runs(length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (length - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.array_join(F.slice("words", i, length), " "))
+
     return split.where(F.col(id_name).isNotNull() & (F.size("words") > 0)).select(
-        id_name, F.transform(starts, lambda i: F.array_join(F.slice("words", i, words), " ")).alias("shingles")
+        id_name, F.concat(*[runs(length) for length in (words, *shorter)]).alias("shingles")
     )
 
 
@@ -73,7 +80,7 @@ def benchmark_matches(
     the share ``containment`` of an item's distinct shingles.
 
     Case and punctuation do not count.  An item shorter than a shingle matches
-    only documents that consist of it.  Null texts, texts without words and
+    documents that hold its words in a row.  Null texts, texts without words and
     rows with a null id match nothing.  An id on several rows stands for all
     their texts together.  Other columns are ignored.
     """
@@ -81,7 +88,10 @@ def benchmark_matches(
     items = items.select("item_id", F.explode(F.array_distinct("shingles")).alias("shingle")).distinct()
     sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("size"))
 
-    held = shingles(docs, "doc", id_col, text_col, shingle_words)
+    length = F.size(F.split("shingle", " "))
+    shorter = sorted(row[0] for row in items.select(length.alias("length")).where(F.col("length") < shingle_words).distinct().collect())
+
+    held = shingles(docs, "doc", id_col, text_col, shingle_words, shorter)
     hashes = held.select("doc", F.explode(F.transform("shingles", lambda s: F.xxhash64(s))).alias("hash"))
     candidates = (
         hashes.join(broadcast_if_small(item_sketches(items, containment)), "hash").select("doc", "item_id").distinct().checkpoint()
@@ -89,7 +99,7 @@ def benchmark_matches(
 
     # only documents with a candidate are split into words again
     found = broadcast_if_small(candidates.select(F.col("doc").alias(id_col)).distinct())
-    suspects = shingles(docs.select(id_col, text_col).join(found, id_col, "left_semi"), "doc", id_col, text_col, shingle_words)
+    suspects = shingles(docs.select(id_col, text_col).join(found, id_col, "left_semi"), "doc", id_col, text_col, shingle_words, shorter)
     common = (
         suspects.select("doc", F.explode(F.array_distinct("shingles")).alias("shingle"))
         .join(broadcast_if_small(items), "shingle")

@@ -33,12 +33,18 @@ def test_share_at_the_threshold_counts(spark):
 
 
 def test_odd_rows(spark):
-    docs = [(1, None), (2, ""), (3, "!!"), (None, ITEM), (4, ITEM), (4, ITEM), (5, "Two words"), (6, "two words more")]
+    docs = [(1, None), (2, ""), (3, "!!"), (None, ITEM), (4, ITEM), (4, ITEM), (5, "Two words"), (6, "just two words more"), (7, "two other words")]
     items = [(1, None), (2, ""), (3, ITEM), (3, ITEM), (4, ITEM), (None, ITEM), (5, "two words")]
-    assert found(spark, docs, items) == {(4, 3): 1.0, (4, 4): 1.0, (5, 5): 1.0}
+    assert found(spark, docs, items) == {(4, 3): 1.0, (4, 4): 1.0, (5, 5): 1.0, (6, 5): 1.0}
     kept = drop_contaminated(*tables(spark, docs, items))
     assert kept.columns == ["doc_id", "text", "item_id", "hash"]
-    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 2, 3, 6]
+    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 2, 3, 7]
+
+
+def test_short_items_inside_long_documents(spark):
+    filler = " ".join(f"w{i}" for i in range(50))
+    docs = [(1, f"{filler} Forty-two {filler}"), (2, f"{filler} what is it? {filler}"), (3, f"forty {filler} two")]
+    assert found(spark, docs, [(1, "forty two"), (2, "What is it"), (3, ITEM)]) == {(1, 1): 1.0, (2, 2): 1.0}
 
 
 def test_empty_tables(spark):
