@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,56 +69,56 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _build(rows: pa.Table) -> pa.Table:
     """One shard's perfect hash, as a row."""
-    made = PerfectHash.build(rows.column("key").combine_chunks())
+    made = PerfectHash.build(rows.column("term").combine_chunks())
     return pa.table({
+        "lang": rows.column("lang").slice(0, 1),
         "shard": rows.column("shard").slice(0, 1),
         "seed": [made.seed],
         "sizes": pa.array([made.sizes], pa.list_(pa.int64())),
         "bits": [made.bits.tobytes()],
-        "keys": pa.array([made.keys.to_pylist()], pa.list_(pa.binary())),
+        "terms": pa.array([made.keys.to_pylist()], pa.list_(pa.binary())),
     })
 
 
-def _term_counts(hashes, shards: int) -> Callable:
+def _term_counts(hashes, shards: dict[str, int]) -> Callable:
     """``lang, source, term, n``: how often the task's documents hold each term
-    of the broadcast ``hashes``."""
+    of the broadcast ``hashes``, by language and shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # by shard and source: a counter for each slot
-        slots: dict[tuple[int, str], np.ndarray] = {}
+        # by language, shard and source: a counter for each slot
+        slots: dict[tuple[str, int, str], np.ndarray] = {}
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for (shard, source), counts in slots.items():
+            for (lang, shard, source), counts in slots.items():
                 filled = np.flatnonzero(counts)
-                keys = [key.split(b"\0", 1) for key in hashes.value[shard].keys.take(pa.array(filled)).to_pylist()]
+                terms = hashes.value[lang, shard].keys.take(pa.array(filled)).cast(pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang for _, lang in keys], pa.binary()).cast(pa.string()), pa.array([source] * len(keys), pa.string()),
-                     pa.array([term for term, _ in keys], pa.binary()).cast(pa.string()), pa.array(counts[filled])],
+                    [pa.repeat(lang, len(filled)), pa.repeat(source, len(filled)), terms, pa.array(counts[filled])],
                     names=["lang", "source", "term", "n"],
                 )
             slots.clear()
 
-        def count(lang: str, source: str, terms: Counter) -> None:
-            ending = b"\0" + lang.encode()
-            keys = pa.array([term + ending for term in terms], pa.binary())
-            n = np.fromiter(terms.values(), np.int64, len(terms))
-            home = np.fromiter((zlib.crc32(key.as_py()) % shards for key in keys), np.int64, len(keys)) if shards > 1 else np.zeros(len(keys), np.int64)
-            for shard in hashes.value.keys() & set(np.unique(home).tolist()):
-                here = np.flatnonzero(home == shard)
-                slot = hashes.value[shard].find(keys.take(pa.array(here)))
-                if (shard, source) not in slots:
-                    slots[shard, source] = np.zeros(len(hashes.value[shard].keys), np.int64)
-                slots[shard, source][slot[slot >= 0]] += n[here[slot >= 0]]
+        def count(lang: str, source: str, found: Counter) -> None:
+            terms, n = pa.array(list(found), pa.binary()), np.fromiter(found.values(), np.int64, len(found))
+            home = np.fromiter(map(zlib.crc32, found), np.int64, len(found)) % shards[lang]
+            for shard in range(shards[lang]):
+                known = hashes.value.get((lang, shard))
+                if known:
+                    here = np.flatnonzero(home == shard)
+                    slot = known.find(terms.take(pa.array(here)))
+                    counts = slots.setdefault((lang, shard, source), np.zeros(len(known.keys), np.int64))
+                    counts[slot[slot >= 0]] += n[here[slot >= 0]]
 
         for batch in batches:
             groups: dict[tuple[str, str], Counter] = defaultdict(Counter)
             texts = batch.column(2).cast(pa.binary())
             for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts):
-                for terms in _term_lists(text.as_py()):
-                    groups[lang, source].update(terms)
-                    if len(groups[lang, source]) > HELD_TERMS:
-                        count(lang, source, groups.pop((lang, source)))
-            for (lang, source), terms in sorted(groups.items()):
+                if lang in shards:
+                    for terms in _term_lists(text.as_py()):
+                        groups[lang, source].update(terms)
+                        if len(groups[lang, source]) > HELD_TERMS:
+                            count(lang, source, groups.pop((lang, source)))
+            for (lang, source), terms in groups.items():
                 count(lang, source, terms)
                 if sum(map(len, slots.values())) > HELD_SLOTS:
                     yield from flush()
@@ -126,47 +127,48 @@ def _term_counts(hashes, shards: int) -> Callable:
     return run
 
 
-def count_kept_terms(docs: DataFrame, min_docs: int = MIN_DOCUMENTS, pass_bytes: int = PASS_BYTES, shard_terms: int = SHARD_TERMS) -> DataFrame:
-    """``lang, source, term, n``: how often each source uses the terms that at
-    least ``min_docs`` documents of the language hold.  ``docs`` has the columns
-    ``lang, source, text``, none of them null."""
+def count_kept_terms(
+    docs: DataFrame, min_docs: int = MIN_DOCUMENTS, pass_bytes: int = PASS_BYTES, shard_terms: int = SHARD_TERMS
+) -> tuple[DataFrame, DataFrame]:
+    """The terms that at least ``min_docs`` documents of a language hold
+    (``lang, term``), and how often each source uses them (``lang, source, term,
+    n``).  ``docs`` has the columns ``lang, source, text``, none of them null."""
     spark = docs.sparkSession
     path = new_work_path(spark, "term-counts")
-    kept = (
-        docs.select("lang", "text").mapInArrow(_document_counts, "lang string, term string, n bigint")
-        .groupBy("lang", "term").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs)
-        # no term holds the character 0, so it ends at the first one
-        .select(F.concat(F.col("term").cast("binary"), F.lit(b"\0"), F.col("lang").cast("binary")).alias("key"))
-    )
-    kept.write.parquet(f"{path}/vocabulary")
+    docs.select("lang", "text").mapInArrow(_document_counts, "lang string, term string, n bigint").groupBy("lang", "term").agg(
+        F.sum("n").alias("n")
+    ).where(F.col("n") >= min_docs).select("lang", "term").write.parquet(f"{path}/vocabulary")
     kept = spark.read.parquet(f"{path}/vocabulary")
-    shards = -(-kept.count() // shard_terms)
-    if shards:
-        kept.select((F.crc32("key") % shards).cast("int").alias("shard"), "key").groupBy("shard").applyInArrow(
-            _build, "shard int, seed bigint, sizes array<bigint>, bits binary, keys array<binary>"
-        ).write.parquet(f"{path}/hashes")
-        built = spark.read.parquet(f"{path}/hashes")
-        held = F.octet_length("bits") + F.aggregate("keys", F.lit(0), lambda total, key: total + F.octet_length(key) + 4)
-        sizes = built.select("shard", held.alias("bytes")).orderBy("shard").collect()
-    passes: list[list[int]] = []
+    parts = broadcast_if_small(kept.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / shard_terms).alias("shards")))
+    kept.join(parts, "lang").select(
+        "lang", (F.crc32("term") % F.col("shards")).cast("int").alias("shard"), F.col("term").cast("binary").alias("term")
+    ).groupBy("lang", "shard").applyInArrow(
+        _build, "lang string, shard int, seed bigint, sizes array<bigint>, bits binary, terms array<binary>"
+    ).write.parquet(f"{path}/hashes")
+    built = spark.read.parquet(f"{path}/hashes")
+
+    # shards that fit together make a pass
+    held = F.octet_length("bits") + F.aggregate("terms", F.lit(0), lambda total, term: total + F.octet_length(term) + 4)
+    passes: list[list[str]] = []
     room = 0
-    for shard, size in sizes if shards else []:
+    for lang, shard, size in built.select("lang", "shard", held).orderBy("lang", "shard").collect():
         if not passes or size > room:
             passes.append([])
             room = pass_bytes
-        passes[-1].append(shard)
+        passes[-1].append(f"{shard} {lang}")
         room -= size
+    shards = {r["lang"]: r["shards"] for r in parts.collect()}
     for number, members in enumerate(passes):
         hashes = spark.sparkContext.broadcast({
-            r["shard"]: PerfectHash(r["seed"], r["sizes"], np.frombuffer(r["bits"], np.uint64), pa.array(map(bytes, r["keys"]), pa.binary()))
-            for r in built.where(F.col("shard").isin(members)).collect()
+            (r["lang"], r["shard"]): PerfectHash(r["seed"], r["sizes"], np.frombuffer(r["bits"], np.uint64), pa.array(map(bytes, r["terms"]), pa.binary()))
+            for r in built.where(F.concat_ws(" ", "shard", "lang").isin(members)).collect()
         })
         counted = docs.select("lang", "source", "text").mapInArrow(_term_counts(hashes, shards), "lang string, source string, term string, n bigint")
         counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).write.parquet(f"{path}/counts/pass={number}")
         hashes.unpersist()
     if not passes:
-        return spark.createDataFrame([], "lang string, source string, term string, n bigint")
-    return spark.read.parquet(f"{path}/counts").drop("pass")
+        return kept, spark.createDataFrame([], "lang string, source string, term string, n bigint")
+    return kept, spark.read.parquet(f"{path}/counts").drop("pass")
 
 
 def _share(n: Column, words: Column, terms: Column) -> Column:
@@ -180,6 +182,23 @@ def _gap(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
+def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, a, b, value``: the gaps between the ``a``-th and ``b``-th share of
+    each term, summed over the task's terms."""
+    sums: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for lang in batch.column(0).unique():
+            of_lang = batch.column(1).filter(pc.equal(batch.column(0), lang))
+            shares = of_lang.flatten().to_numpy().reshape(len(of_lang), -1)
+            gaps = np.array([((own[:, None] - shares) ** 2 // shares).sum(axis=0) for own in shares.T])
+            sums[lang.as_py()] = sums.get(lang.as_py(), 0) + gaps
+    for lang, gaps in sums.items():
+        a, b = np.indices(gaps.shape, dtype=np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(lang, gaps.size), pa.array(a.ravel()), pa.array(b.ravel()), pa.array(gaps.ravel())], names=["lang", "a", "b", "value"]
+        )
+
+
 def source_divergence(
     docs: DataFrame,
     text_col: str = "text",
@@ -202,44 +221,47 @@ def source_divergence(
     no rows.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in [(lang_col, "lang"), (source_col, "source"), (text_col, "text")]])
-    counts = count_kept_terms(docs, min_docs)
+    kept, counts = count_kept_terms(docs, min_docs)
     groups = docs.select("lang", "source").distinct().join(
         counts.groupBy("lang", "source").agg(F.sum("n").alias("words")), ["lang", "source"], "left"
     )
-    terms = counts.groupBy("lang", "term").agg(
-        F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("used"), F.sum("n").alias("n")
-    )
     langs = (
         groups.groupBy("lang")
-        .agg(F.collect_list(F.struct("source", F.coalesce("words", F.lit(0)).alias("words"))).alias("members"), F.coalesce(F.sum("words"), F.lit(0)).alias("words"))
-        .join(terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang", "left")
-    )
-    langs = broadcast_if_small(langs)
-    shares = F.transform(
-        "members",
-        lambda m: F.struct(
-            m.source.alias("source"),
-            F.map_contains_key("used", m.source).alias("used"),
-            _share(F.coalesce(F.element_at("used", m.source), F.lit(0)), m.words, F.col("terms")).alias("p"),
-        ),
+        .agg(
+            F.sort_array(F.collect_list(F.struct("source", F.coalesce("words", F.lit(0)).alias("words")))).alias("members"),
+            F.coalesce(F.sum("words"), F.lit(0)).alias("words"),
+        )
+        .join(kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang", "left")
     )
-    rows = terms.join(langs, "lang").select("lang", "term", _share(F.col("n"), F.col("words"), F.col("terms")).alias("q"), shares.alias("shares"))
-    summed = (
-        rows.select("lang", "shares", F.explode("shares").alias("a"))
-        .select("lang", "a", F.explode("shares").alias("b"))
-        .groupBy("lang", F.col("a.source").alias("source"), F.col("b.source").alias("item"))
-        .agg(F.sum(_gap(F.col("a.p"), F.col("b.p"))).alias("value"))
+    path = new_work_path(docs.sparkSession, "term-shares")
+    langs.write.parquet(f"{path}/langs")
+    langs = broadcast_if_small(docs.sparkSession.read.parquet(f"{path}/langs"))
+
+    # a row for each term, with its share in every source of the language
+    terms = counts.groupBy("lang", "term").agg(
+        F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("used"), F.sum("n").alias("n")
     )
+    shares = F.transform("members", lambda m: _share(F.coalesce(F.element_at("used", m.source), F.lit(0)), m.words, F.col("terms")))
+    terms.join(langs, "lang").select(
+        "lang", "term", _share(F.col("n"), F.col("words"), F.col("terms")).alias("q"), shares.alias("shares"),
+        F.transform("members", lambda m: F.map_contains_key("used", m.source)).alias("used"),
+    ).write.parquet(f"{path}/terms")
+    terms = docs.sparkSession.read.parquet(f"{path}/terms")
+
+    summed = terms.select("lang", "shares").mapInArrow(_pair_sums, "lang string, a int, b int, value bigint")
     pairs = (
-        langs.select("lang", "members", F.explode("members.source").alias("source"))
-        .select("lang", "source", F.explode("members.source").alias("item"))
-        .where("source <> item")
-        .join(summed, ["lang", "source", "item"], "left")
+        langs.select("lang", "members", F.posexplode("members.source").alias("a", "source"))
+        .select("lang", "a", "source", F.posexplode("members.source").alias("b", "item"))
+        .where("a <> b")
+        .join(summed.groupBy("lang", "a", "b").agg(F.sum("value").alias("value")), ["lang", "a", "b"], "left")
         .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
     )
-
-    above = rows.select("lang", "term", "q", F.inline("shares")).where("used and p > q").select(
-        "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _gap(F.col("p"), F.col("q")).alias("value")
+    above = (
+        terms.select("lang", "term", "q", F.posexplode(F.arrays_zip("shares", "used")).alias("a", "own"))
+        .where("own.used and own.shares > q")
+        .join(langs, "lang")
+        .select("lang", F.get("members", F.col("a")).source.alias("source"), F.lit("term").alias("part"), F.col("term").alias("item"),
+                _gap(F.col("own.shares"), F.col("q")).alias("value"))
     )
     rank = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))
     return pairs.withColumn("rank", rank).unionByName(above.withColumn("rank", rank).where(F.col("rank") <= top_terms))

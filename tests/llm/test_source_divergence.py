@@ -56,8 +56,8 @@ def test_equals_plain_counting(spark):
 def test_small_shards_and_passes_count_the_same(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet").selectExpr(
         "coalesce(lang, '') lang", "coalesce(source, '') source", "coalesce(text, '') text")
-    whole = sorted(map(tuple, sd.count_kept_terms(docs).collect()))
-    assert whole == sorted(map(tuple, sd.count_kept_terms(docs, pass_bytes=40_000, shard_terms=400).collect()))
+    whole = sorted(map(tuple, sd.count_kept_terms(docs)[1].collect()))
+    assert whole == sorted(map(tuple, sd.count_kept_terms(docs, pass_bytes=40_000, shard_terms=400)[1].collect()))
 
 
 def test_documents_equal_plain_counting(spark, data_dir):
