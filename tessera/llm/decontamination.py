@@ -27,17 +27,21 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}_]+"), "")
 
 
-def shingles(df: DataFrame, id_name: str, id_col: str, text_col: str, words: int = SHINGLE_WORDS, shorter: Sequence[int] = ()) -> DataFrame:
+def shingles(
+    df: DataFrame, id_name: str, id_col: str, text_col: str, words: int = SHINGLE_WORDS, shorter: Sequence[int] = (), hashed: bool = False
+) -> DataFrame:
     """``<id_name>, shingles``: each text's runs of ``words`` words in order,
     repeats included, then its runs of each length in ``shorter``.  A text with
     fewer words is one shingle; texts without words and rows with a null id are
-    left out."""
+    left out.  ``hashed`` gives :func:`shingle_hash` in place of each shingle."""
     # a generator's output is computed once, while a plain column would be
     # computed again for every element the lambda below reads it for
     split = df.select(F.col(id_col).alias(id_name), F.explode(F.array(_words(F.col(text_col)))).alias("words"))
 
     def runs(length: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (length - 1), F.lit(1)))
+        if hashed:  # without ever joining the words to texts
+            return F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, length)))
         return F.transform(starts, lambda i: F.array_join(F.slice("words", i, length), " "))
 
     return split.where(F.col(id_name).isNotNull() & (F.size("words") > 0)).select(
@@ -45,6 +49,11 @@ def shingles(df: DataFrame, id_name: str, id_col: str, text_col: str, words: int
     )
 
 
+def shingle_hash(shingle: Column) -> Column:
+    """The hash of a shingle, made of its words."""
+    return F.xxhash64(F.split(shingle, " "))
+
+
 def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """``item_id, hash`` from ``item_id, shingle`` rows: the sketch of each item.
 
@@ -53,7 +62,7 @@ def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFra
     """
     sized = (
         items.groupBy("item_id")
-        .agg(F.array_sort(F.collect_set(F.xxhash64("shingle"))).alias("hashes"))
+        .agg(F.array_sort(F.collect_set(shingle_hash(F.col("shingle")))).alias("hashes"))
         .withColumn("size", F.size("hashes"))
         .withColumn("partition", F.floor(F.log2("size")))
     )
@@ -91,8 +100,8 @@ def benchmark_matches(
     length = F.size(F.split("shingle", " "))
     shorter = sorted(row[0] for row in items.select(length.alias("length")).where(F.col("length") < shingle_words).distinct().collect())
 
-    held = shingles(docs, "doc", id_col, text_col, shingle_words, shorter)
-    hashes = held.select("doc", F.explode(F.transform("shingles", lambda s: F.xxhash64(s))).alias("hash"))
+    held = shingles(docs, "doc", id_col, text_col, shingle_words, shorter, hashed=True)
+    hashes = held.select("doc", F.explode("shingles").alias("hash"))
     candidates = (
         hashes.join(broadcast_if_small(item_sketches(items, containment)), "hash").select("doc", "item_id").distinct().checkpoint()
     )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.config import broadcast_if_small, work_root
+from tessera.llm.workers import free_memory
 from tessera.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -248,6 +249,8 @@ def language_of(text: Column, model: bytes) -> Column:
         for texts in batches:
             rows = [(a, b, [{"words": n, "lang": c} for n, c in spans]) for a, b, spans in detector.label(texts.tolist())]
             yield pd.DataFrame(rows, columns=["lang", "score", "spans"])
+        del detector
+        free_memory()
 
     return label.asNondeterministic()(text)  # evaluated once, also where a filter reads it
 

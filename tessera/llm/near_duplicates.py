@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.config import broadcast_if_small, new_work_path
 from tessera.llm.shingles import mix, shingle_hashes, word_line
+from tessera.llm.workers import free_memory
 from tessera.operators.components import connected_components
 from tessera.sources.tables import read_table
 
@@ -106,6 +107,7 @@ def _sketches(words: int, registers: int):
                     ],
                     names=["id", "word_hash", "word_hash2", "registers", "shingles", "bytes"],
                 )
+        free_memory()
 
     return run
 
@@ -197,6 +199,8 @@ def _links(bands: int, band_rows: int, threshold: float):
                 held.append(row)
             yield _pairs(found)
         yield _pairs(list(flush(held)))
+        held = []
+        free_memory()
 
     return run
 

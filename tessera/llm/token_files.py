@@ -33,6 +33,7 @@ from tokenizers import Tokenizer
 
 from tessera.config import new_work_path
 from tessera.llm.files import create_file, open_file
+from tessera.llm.workers import free_memory
 from tessera.sources.tables import read_table
 
 MAGIC = b"TOKENS01"
@@ -68,11 +69,15 @@ class WordEncoder:
         self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
+    def forget(self) -> None:
+        """Give up the words kept so far."""
+        self._ids = {"": b""}
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers (null: none)."""
         split = [_MARK.sub(r" \g<0>", text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self._ids) > self._kept_words:
-            self._ids = {"": b""}
+            self.forget()
         ids = self._ids
         new = list({word for words in split for word in words if word not in ids})
         self._add([w for w in new if w.isalpha()], together=True)
@@ -114,6 +119,8 @@ def _train(tokenizer_path: str, end_id: int):
             dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
         except zstandard.ZstdError:
             dictionary = b"".join(samples)[:DICTIONARY_BYTES]  # too few samples: their ids serve as they are
+        _encoder(tokenizer_path).forget()
+        free_memory()
         yield pa.RecordBatch.from_arrays([pa.array([dictionary], pa.binary())], names=["dictionary"])
 
     return run
@@ -148,6 +155,8 @@ def _write(folder: str, tokenizer_path: str, end_id: int, dictionary: bytes):
         if out is not None:
             out.write(np.array(index, dtype="<i8").tobytes() + struct.pack("<q", len(index)))
             out.close()
+            encoder.forget()
+            free_memory()
             yield pa.RecordBatch.from_pylist(
                 [{"part": part, "path": path, "documents": len(index), "tokens": sum(x[2] for x in index)}]
             )
