@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.config import broadcast_if_small, work_root
+from tessera.llm.workers import free_memory
 from tessera.sources.tables import read_table
 
 # Words are what ASCII white space separates.
@@ -221,20 +222,23 @@ class Mix:
         return mixed.select(*[(F.col("cut") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
-def _cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
+def _cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """The given runs of each text's words, with the white space inside them."""
-    out = []
-    for text, run in zip(texts, runs):
-        spans = [m.span() for m in re.finditer(WORD, text)]
-        joined: list[list[int]] = []
-        for first, last in (map(int, re.findall(r"\d+", part)) for part in run.split("}") if part.strip("],")):
-            if joined and joined[-1][1] + 1 == first:
-                joined[-1][1] = last
-            else:
-                joined.append([first, last])
-        whole = joined == [[0, len(spans) - 1]]
-        out.append(text if whole else "\n".join(text[spans[a][0] : spans[b][1]] for a, b in joined))
-    return pd.Series(out, dtype=object)
+    for texts, runs in batches:
+        yield pd.Series([_cut_text(text, run) for text, run in zip(texts, runs)], dtype=object)
+    free_memory()
+
+
+def _cut_text(text: str, runs: str) -> str:
+    spans = [m.span() for m in re.finditer(WORD, text)]
+    joined: list[list[int]] = []
+    for first, last in (map(int, re.findall(r"\d+", part)) for part in runs.split("}") if part.strip("],")):
+        if joined and joined[-1][1] + 1 == first:
+            joined[-1][1] = last
+        else:
+            joined.append([first, last])
+    whole = joined == [[0, len(spans) - 1]]
+    return text if whole else "\n".join(text[spans[a][0] : spans[b][1]] for a, b in joined)
 
 
 def _with_starts(documents: DataFrame) -> DataFrame:

@@ -114,12 +114,15 @@ def _encoder(path: str) -> WordEncoder:
 def _train(tokenizer_path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = struct.pack("<I", end_id)
-        samples = [ids + end for batch in batches for ids in _encoder(tokenizer_path).encode(batch.column(0).to_pylist())]
+        encoder = _encoder(tokenizer_path)
+        parts = (batch.column(0).slice(start, 256) for batch in batches for start in range(0, batch.num_rows, 256))
+        samples = [ids + end for part in parts for ids in encoder.encode(part.to_pylist())]
         try:
             dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
         except zstandard.ZstdError:
             dictionary = b"".join(samples)[:DICTIONARY_BYTES]  # too few samples: their ids serve as they are
-        _encoder(tokenizer_path).forget()
+        encoder.forget()
+        del samples
         free_memory()
         yield pa.RecordBatch.from_arrays([pa.array([dictionary], pa.binary())], names=["dictionary"])
 
@@ -179,7 +182,7 @@ def write_token_files(
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     rows = texts.count()
     dictionary = train_dictionary(texts, rows, tokenizer_path, end_id)
-    spark.createDataFrame([(dictionary,)], "dictionary binary").write.parquet(f"{folder}/dictionary")
+    spark.range(1).select(F.lit(dictionary).alias("dictionary")).write.parquet(f"{folder}/dictionary")
     (
         texts.repartitionByRange(rows // FILE_DOCUMENTS + 1, "id", F.xxhash64("text"))
         .sortWithinPartitions("id", "text")
