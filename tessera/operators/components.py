@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.config import work_root
+from tessera.operators.skew import join_group_values
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -16,8 +17,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     MapReduce and Beyond", 2014): every step points nodes at the smallest node
     they can see, until each component is a star around its smallest node.
     The smallest neighbour is a partial aggregate, so a hub with very many
-    edges costs one row per task, and the joins on node are ordinary joins
-    whose hot keys adaptive execution splits.  Each step is checkpointed: it
+    edges costs one row per task, and the joins on node are ones whose hot keys
+    adaptive execution splits.  Each step is checkpointed: it
     cuts the lineage and survives the loss of executors.  Rows with a null end
     are ignored; a self-loop makes its node a component of its own.
     """
@@ -51,11 +52,11 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     """Point every larger neighbour of a node at the smallest node it sees."""
     both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
     smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return join_group_values(both.where("v > u"), smallest, ["u"]).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Point a node and its smaller neighbours at the smallest of them."""
     smallest = pairs.groupBy("u").agg(F.min("v").alias("m"))
-    moved = pairs.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = join_group_values(pairs, smallest, ["u"]).where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()

@@ -8,7 +8,8 @@ reproducible.
 Only per-cluster summaries ever reach the driver: k centres of D values, or k
 counts.  Per-point work (distances to every centre, nearest centre, silhouette
 terms) runs as column expressions with the centres as one constant, so no join
-is needed and no point moves.
+is needed and no point moves.  A silhouette of very many given clusters keeps
+their means in a table instead.
 """
 
 from __future__ import annotations
@@ -17,12 +18,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.config import new_work_path
 from tessera.functions.vectors import centres_literal, distances_to, nearest, squared_distance
+from tessera.operators.skew import join_group_values
+
+# The means of so many clusters enter a plan as constants.
+FEW_CLUSTERS = 1000
+# Clusters that a point is measured against at once where there are more.
+CLUSTER_BLOCK = 500
 
 
 def with_vectors(points: DataFrame, features_col: str = "features", vector_col: str = "vec") -> DataFrame:
@@ -95,16 +103,19 @@ def cost_of(assigned: DataFrame, model_centres: Sequence[Sequence[float]], clust
     return float(total or 0.0)
 
 
-def _means(assigned: DataFrame, cluster_col: str, features_col: str) -> list:
+def _summaries(assigned: DataFrame, cluster_col: str, features_col: str) -> DataFrame:
+    """``<cluster_col>, mean, count`` of every cluster."""
     summary = Summarizer.metrics("mean", "count")
-    rows = (
+    return (
         with_vectors(assigned, features_col)
         .groupBy(cluster_col)
         .agg(summary.summary(F.col("vec")).alias("s"))
-        .select(cluster_col, "s.mean", "s.count")
-        .collect()
+        .select(cluster_col, vector_to_array("s.mean").alias("mean"), "s.count")
     )
-    return [(r[0], r["mean"].toArray().tolist(), int(r["count"])) for r in rows]
+
+
+def _means(summaries: DataFrame) -> list:
+    return [(r[0], list(r["mean"]), int(r["count"])) for r in summaries.collect()]
 
 
 @dataclass
@@ -126,7 +137,7 @@ def lloyd(
     """
     current = [list(map(float, c)) for c in start]
     for _ in range(updates):
-        for cluster, mean, _count in _means(assign(points, current, features_col), "prediction", features_col):
+        for cluster, mean, _count in _means(_summaries(assign(points, current, features_col), "prediction", features_col)):
             current[cluster] = mean
     return LloydResult(centres=current, assigned=assign(points, current, features_col))
 
@@ -135,7 +146,9 @@ def lloyd(
 # Silhouette
 
 
-def silhouette(assigned: DataFrame, cluster_col: str = "prediction", features_col: str = "features") -> DataFrame:
+def silhouette(
+    assigned: DataFrame, cluster_col: str = "prediction", features_col: str = "features", few: int = FEW_CLUSTERS
+) -> DataFrame:
     """Mean silhouette of a clustering under squared Euclidean distance, as a
     one-row DataFrame (``silhouette``); no row when fewer than two clusters
     are non-empty.
@@ -147,11 +160,17 @@ def silhouette(assigned: DataFrame, cluster_col: str = "prediction", features_co
     D(x, c) = |x - mu_c|^2 + var_c, where var_c is the mean squared distance of
     c's points to their centroid mu_c; both are computed in two passes (means,
     then spreads), which avoids the cancellation of the one-pass form.
+
+    Rows without a cluster are left out.  There may be as many clusters as
+    points: above ``few`` of them, no mean reaches the driver.
     """
     spark = assigned.sparkSession
-    stats = _means(assigned, cluster_col, features_col)
+    assigned = assigned.where(F.col(cluster_col).isNotNull())
+    stats = _means(_summaries(assigned, cluster_col, features_col).limit(few + 1))
     if len(stats) < 2:
         return spark.createDataFrame([], "silhouette double")
+    if len(stats) > few:
+        return _silhouette_of_many(assigned, cluster_col, features_col)
     ids = [s[0] for s in stats]
     mus = [s[1] for s in stats]
     sizes = [s[2] for s in stats]
@@ -179,7 +198,56 @@ def silhouette(assigned: DataFrame, cluster_col: str = "prediction", features_co
             F.concat(F.slice("_D", 1, F.col("_i") - 1), F.slice("_D", F.col("_i") + 1, F.lit(len(ids)) - F.col("_i")))
         ).alias("_b"),
     )
-    top = F.greatest("_a", "_b")
-    s = F.when(F.col("_n") <= 1, 0.0).when(top == 0, 0.0).otherwise((F.col("_b") - F.col("_a")) / top)
-    return scored.agg(F.avg(s).alias("silhouette"))
+    return scored.agg(F.avg(_score("_n", "_a", "_b")).alias("silhouette"))
+
+
+def _score(n: str, a: str, b: str) -> Column:
+    """A point's silhouette from its cluster's size and its two distances."""
+    top = F.greatest(a, b)
+    return F.when(F.col(n) <= 1, 0.0).when(top == 0, 0.0).otherwise((F.col(b) - F.col(a)) / top)
 
+
+def _silhouette_of_many(assigned: DataFrame, cluster_col: str, features_col: str) -> DataFrame:
+    """:func:`silhouette` with the clusters in a table.
+
+    Every point is measured against the clusters block by block and keeps the
+    nearest other one of each block, so a point costs one row for each block.
+    """
+    spark = assigned.sparkSession
+    path = new_work_path(spark, "silhouette")
+    assigned.select(
+        F.monotonically_increasing_id().alias("point"), F.col(cluster_col).alias("cluster"), F.col(features_col).alias("x")
+    ).write.parquet(f"{path}/points")
+    points = spark.read.parquet(f"{path}/points")
+
+    own = join_group_values(points, _summaries(points, "cluster", "x"), ["cluster"])
+    own = own.select("point", "cluster", "count", squared_distance(F.col("x"), F.col("mean")).alias("d"), "mean")
+    own.groupBy("cluster").agg(F.avg("d").alias("var"), F.first("mean").alias("mean")).write.parquet(f"{path}/clusters")
+    clusters = spark.read.parquet(f"{path}/clusters")
+
+    blocks = (
+        clusters.groupBy(F.pmod(F.xxhash64("cluster"), F.lit(clusters.count() // CLUSTER_BLOCK + 1)).alias("block"))
+        .agg(F.collect_list(F.struct(F.col("cluster").alias("other"), "mean", "var")).alias("others"))
+    )
+    nearest_others = (
+        points.crossJoin(blocks)
+        .select(
+            "point",
+            F.array_min(
+                F.zip_with(
+                    "others",
+                    F.array_repeat(F.struct("cluster", "x"), F.size("others")),
+                    lambda c, p: F.when(c["other"] != p["cluster"], squared_distance(p["x"], c["mean"]) + c["var"]),
+                )
+            ).alias("d"),
+        )
+        .groupBy("point")
+        .agg(F.min("d").alias("b"))
+    )
+    n = F.col("count")
+    scored = (
+        join_group_values(own.select("point", "cluster", "count", "d"), clusters.select("cluster", "var"), ["cluster"])
+        .select("point", "count", ((F.col("d") + F.col("var")) * n / F.when(n > 1, n - 1)).alias("a"))
+        .join(nearest_others, "point")
+    )
+    return scored.agg(F.avg(_score("count", "a", "b")).alias("silhouette"))

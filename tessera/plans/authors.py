@@ -13,6 +13,7 @@ from tessera.config import broadcast_if_small, new_work_path
 from tessera.operators import kmeans as km
 from tessera.operators import lookup as lk
 from tessera.operators.pagerank import STANDARD
+from tessera.operators.skew import join_group_values
 from tessera.plans.links import FINAL_ONLY_SAVE_EVERY, rank_adjacency
 from tessera.plans.points import K, SEED, cached
 from tessera.plans.posts import dedup_posts
@@ -68,7 +69,10 @@ def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = _posts(spark, tables_dir, "user_name", "tweet")
     names = posts.select(F.col("user_name").alias("node")).distinct()
     words = posts.select("user_name", F.explode(F.split("tweet", r"[ \t\n\r]")).alias("word")).where(F.startswith("word", F.lit("@")))
-    mentions = words.select("user_name", F.expr("substring(word, 2)").alias("node")).join(names, "node", "left_semi")
+    mentions = words.select("user_name", F.expr("substring(word, 2)").alias("node"))
+    path = new_work_path(spark, "author-mentions")
+    join_group_values(mentions, names, ["node"], "left_semi").write.parquet(path)
+    mentions = spark.read.parquet(path)
     adjacency = names.select("node", F.array().cast("array<string>").alias("out_links")).unionByName(
         mentions.select(F.col("user_name").alias("node"), F.array("node").alias("out_links"))
     )
@@ -82,7 +86,7 @@ def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def author_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``user_id, features``: the share of an author's posts written in each
     UTC hour of the day."""
-    hour = F.floor(F.unix_micros("created_at") / 3_600_000_000) % 24
+    hour = F.pmod(F.floor(F.unix_micros("created_at") / 3_600_000_000), F.lit(24))
     posts = _posts(spark, tables_dir, "user_id", "created_at").select("user_id", hour.alias("hour"))
     shares = [F.avg((F.col("hour") == h).cast("double")) for h in range(24)]
     return posts.groupBy("user_id").agg(F.array(*shares).alias("features"))

@@ -15,6 +15,7 @@ from tessera.operators import graph as g
 from tessera.operators import pagerank as pr
 from tessera.operators.components import connected_components
 from tessera.operators.ordering import number_rows, top_n
+from tessera.operators.skew import join_group_values
 from tessera.sources.rank_text import read_rank_lines, write_rank_lines
 from tessera.sources.tables import read_table
 
@@ -90,7 +91,7 @@ def _with_entries(adjacency: DataFrame) -> DataFrame:
     their node has.  The per-node counts are joined back rather than taken
     with a window, so a node with very many lines is not one task's work."""
     counts = adjacency.groupBy("node").agg(F.count(F.lit(1)).alias("entries"))
-    return adjacency.join(counts, "node")
+    return join_group_values(adjacency, counts, ["node"])
 
 
 # Rows are repeated in blocks of so many, so that no row ever holds an array as
@@ -230,7 +231,7 @@ def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
         "node", F.coalesce("component", "node").alias("component")
     )
     sizes = parts.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return parts.join(sizes, "component").select("node", "component", "size")
+    return join_group_values(parts, sizes, ["component"]).select("node", "component", "size")
 
 
 def pagerank_resume(

@@ -35,6 +35,12 @@ def parse(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -
     return libsvm.parse_points(_lines(spark, tables_dir), quarantine=quarantine)
 
 
+def points_to_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The points, dealt out so that a seeded fit gives the same clusters on a
+    cluster of any size."""
+    return libsvm.parse_points(libsvm.spread(_lines(spark, tables_dir))).points
+
+
 @contextmanager
 def cached(df: DataFrame):
     """Keep ``df`` cached (memory, then disk) for the block."""
@@ -147,7 +153,7 @@ def _sizes(predicted: DataFrame) -> dict:
 
 def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """Cluster sizes of the seeded k-means fit."""
-    points = parse(spark, tables_dir).points
+    points = points_to_fit(spark, tables_dir)
     with cached(points):
         model = km.fit(points, k, SEED)
         sizes = _sizes(km.predict(model, points))
@@ -156,7 +162,7 @@ def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
 
 def kmeans_centers(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """Centre vectors of the seeded k-means fit."""
-    points = parse(spark, tables_dir).points
+    points = points_to_fit(spark, tables_dir)
     with cached(points):
         model = km.fit(points, k, SEED)
     return km.centres_frame(spark, km.centres(model))
@@ -164,7 +170,7 @@ def kmeans_centers(spark: SparkSession, tables_dir: str, k: int = K) -> DataFram
 
 def cluster_label_crosstab(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """Points per (cluster of the seeded fit, given label)."""
-    points = parse(spark, tables_dir).points
+    points = points_to_fit(spark, tables_dir)
     with cached(points):
         model = km.fit(points, k, SEED)
     predicted = km.predict(model, points).select(F.col("prediction").alias("cluster"), "label")
@@ -186,7 +192,7 @@ def cluster_lines(lines: DataFrame, k: int = K) -> DataFrame:
     assign, score by silhouette; one row per cluster with size, centre and the
     silhouette of the whole fit."""
     spark = lines.sparkSession
-    parsed = libsvm.parse_points(lines, quarantine=new_work_path(spark, "libsvm-rejected"))
+    parsed = libsvm.parse_points(libsvm.spread(lines), quarantine=new_work_path(spark, "libsvm-rejected"))
     with cached(parsed.points) as points:
         model = km.fit(points, k, SEED)
         predicted = km.predict(model, points).persist(StorageLevel.MEMORY_AND_DISK)
@@ -202,7 +208,7 @@ def cluster_lines(lines: DataFrame, k: int = K) -> DataFrame:
 
 def kmeans_k_sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 11)) -> DataFrame:
     """For each k: silhouette and cost of the seeded fit, to choose k."""
-    points = parse(spark, tables_dir).points
+    points = points_to_fit(spark, tables_dir)
     rows = []
     with cached(points):
         for k in ks:
@@ -230,7 +236,7 @@ def kmeans_model_persist(spark: SparkSession, tables_dir: str, k: int = K) -> Da
     """Fit once and save the model; then load it back and assign every
     point with the loaded model."""
     folder = new_work_path(spark, "kmeans-model")
-    points = parse(spark, tables_dir).points
+    points = points_to_fit(spark, tables_dir)
     with cached(points):
         save_model(km.fit(points, k, SEED), folder)
     return load_and_assign(spark, folder, points).select("line_id", "prediction")

@@ -167,11 +167,12 @@ def parse_points(
     dimension smaller than an index on some line is an error at use); only
     that one number reaches the driver.  With ``quarantine``, malformed lines
     are written there (a new folder) as a parquet table, and the dimension is
-    measured in the same pass.
+    measured in the same pass.  Lines stay in their partitions; :func:`spread`
+    them first if a seeded fit follows.
     """
     from pyspark.sql import Observation
 
-    classified = classify_lines(spread(lines, id_col), line_col)
+    classified = classify_lines(lines, line_col)
     widest = F.coalesce(F.max(F.array_max("indices")), F.lit(0)).alias("dimension")
     rejected = classified.where(F.col("kind") == REJECTED).select(*lines.columns)
     if quarantine is not None:

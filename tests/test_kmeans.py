@@ -43,6 +43,14 @@ def test_silhouette_singleton_scores_zero(spark):
     assert got == pytest.approx(0.6325, abs=1e-4)
 
 
+def test_silhouette_of_very_many_clusters(spark):
+    xs = [(float(i * i % 97), float(i % 13)) for i in range(120)]
+    for labels in ([i % 50 for i in range(120)], list(range(120)), [0] * 60 + list(range(60))):
+        rows = [(float(label), list(x)) for x, label in zip(xs, labels)] + [(None, [5.0, 5.0])]
+        got = km.silhouette(spark.createDataFrame(rows, "label double, features array<double>"), cluster_col="label", few=10)
+        assert got.first().silhouette == pytest.approx(brute_silhouette(xs, labels), abs=1e-12)
+
+
 def test_silhouette_needs_two_clusters(spark):
     df = points_frame(spark, [(0,), (2,)], [0, 0])
     assert km.silhouette(df, cluster_col="label").count() == 0
