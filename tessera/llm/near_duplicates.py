@@ -24,6 +24,7 @@ from tessera.config import broadcast_if_small, new_work_path
 from tessera.llm.shingles import mix, shingle_hashes, word_line
 from tessera.llm.workers import free_memory
 from tessera.operators.components import connected_components
+from tessera.operators.skew import join_group_values
 from tessera.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -242,10 +243,8 @@ def near_duplicates(
 
     words = sketches.where("word_hash is not null")
     keepers = words.groupBy("word_hash", "word_hash2").agg(F.min("id").alias("keeper"))
-    copies = (
-        words.select("id", "word_hash", "word_hash2")
-        .join(keepers, ["word_hash", "word_hash2"])
-        .select(F.col("id").alias("a"), F.col("keeper").alias("b"))
+    copies = join_group_values(words.select("id", "word_hash", "word_hash2"), keepers, ["word_hash", "word_hash2"]).select(
+        F.col("id").alias("a"), F.col("keeper").alias("b")
     )
 
     places = (
