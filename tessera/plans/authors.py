@@ -6,12 +6,14 @@ Every job is ``job(spark, tables_dir) -> DataFrame`` over ``tweets`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.config import broadcast_if_small, new_work_path
+from tessera.functions.timeutil import utc_day
 from tessera.operators import kmeans as km
 from tessera.operators import lookup as lk
+from tessera.operators.bursts import bursts
 from tessera.operators.pagerank import STANDARD
 from tessera.operators.skew import join_group_values
 from tessera.plans.links import FINAL_ONLY_SAVE_EVERY, rank_adjacency
@@ -24,6 +26,11 @@ HASHTAG = r"(?<![^ \t\n\r])#([\p{L}\p{M}\p{Nd}_]+)"
 MOST_USED = 10
 
 
+def _hashtags() -> Column:
+    """The distinct hashtags of ``tweet`` in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all("tweet", F.lit(HASHTAG), 1), F.lower))
+
+
 def _posts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return dedup_posts(read_table(spark, tables_dir, "tweets").select("tweet_id", "received_at", *columns))
 
@@ -31,8 +38,7 @@ def _posts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
 def hashtags_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most used hashtags of each state (a null state is a group), by
     the number of posts with the hashtag in any case; ties by hashtag."""
-    found = F.transform(F.regexp_extract_all("tweet", F.lit(HASHTAG), 1), F.lower)
-    tagged = _posts(spark, tables_dir, "geo", "tweet").select("geo", F.explode(F.array_distinct(found)).alias("hashtag"))
+    tagged = _posts(spark, tables_dir, "geo", "tweet").select("geo", F.explode(_hashtags()).alias("hashtag"))
     states = read_table(spark, tables_dir, "city_states").distinct()
     counts = lk.count_by_lookup(tagged, states, "geo", "city", ["state"], {"hashtag": F.col("hashtag")}, "posts")
     order = Window.partitionBy("state").orderBy(F.col("posts").desc(), "hashtag")
@@ -40,6 +46,21 @@ def hashtags_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("state", "position", "hashtag", "posts")
 
 
+def hashtag_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The runs of days on which a hashtag was used unusually often, measured
+    against its share of all posts, to see what was trending when."""
+    posts = read_table(spark, tables_dir, "tweets").select(
+        "tweet_id", "received_at", utc_day(F.col("created_at")).alias("day"), _hashtags().alias("hashtags")
+    )
+    # an empty hashtag, which no text has, stands for every post of a day
+    marks = F.concat(F.array(F.lit("")), F.coalesce("hashtags", F.array()))
+    path = new_work_path(spark, "hashtags-by-day")
+    counts = dedup_posts(posts).select("day", F.explode(marks).alias("hashtag")).groupBy("hashtag", "day")
+    counts.agg(F.count(F.lit(1)).alias("posts")).write.parquet(path)
+    uses = spark.read.parquet(path)
+    return bursts(uses.where("hashtag <> ''"), uses.where("hashtag = ''").drop("hashtag"), "hashtag")
+
+
 def author_home_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The state that most of an author's posts come from (ties: the first by
     name), to place posts without a city; authors without a located post have

@@ -11,12 +11,15 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.config import new_work_path
 from tessera.operators import kmeans as km
+from tessera.operators import labels as lb
+from tessera.operators.isolation import score_unusual
 from tessera.operators.ordering import top_n
 from tessera.sources import libsvm
 from tessera.sources.tables import read_table
@@ -242,6 +245,54 @@ def kmeans_model_persist(spark: SparkSession, tables_dir: str, k: int = K) -> Da
     return load_and_assign(spark, folder, points).select("line_id", "prediction")
 
 
+# ---------------------------------------------------------------------------
+# Labels and unusual points
+
+# One line in so many is held out from learning, by its id.
+HELD_OUT = 5
+
+
+def label_model(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Learn to predict a point's label from four fifths of the points, and judge
+    the model on the rest: ``line_id, label, predicted`` for the held-out points.
+
+    The new folder ``folder`` gets ``model`` (see :func:`predict_labels`), ``held_out``
+    with these rows, ``report`` with their number and the share predicted right,
+    and ``rejected`` with the malformed lines.  Without any point to learn from
+    there is no model, and predictions are null.
+    """
+    points = parse(spark, tables_dir, quarantine=f"{folder}/rejected").points
+    held_out = F.pmod("line_id", F.lit(HELD_OUT)) == 0
+    judged = points.where(held_out)
+    with cached(points.where(~held_out)) as known:
+        if known.isEmpty():
+            predicted = judged.withColumn("predicted", F.lit(None).cast("double"))
+        else:
+            lb.fit(known).write().save(f"{folder}/model")
+            predicted = predict_labels(spark, f"{folder}/model", judged)
+    predicted.select("line_id", "label", "predicted").write.parquet(f"{folder}/held_out")
+    result = spark.read.parquet(f"{folder}/held_out")
+    right = F.avg((F.col("label") == F.col("predicted")).cast("double"))
+    result.agg(F.count(F.lit(1)).alias("points"), right.alias("right")).write.parquet(f"{folder}/report")
+    return result
+
+
+def predict_labels(spark: SparkSession, model: str, points: DataFrame) -> DataFrame:
+    """``points`` with the label that the model saved under ``model`` predicts."""
+    return lb.predict(PipelineModel.load(model), points)
+
+
+def point_label_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`label_model` in a new work folder."""
+    return label_model(spark, tables_dir, new_work_path(spark, "label-model"))
+
+
+def unusual_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each point is, to find measurements worth checking: near 1 for
+    a point that a few random cuts set apart, about 0.5 or less for usual ones."""
+    return score_unusual(parse(spark, tables_dir).points)
+
+
 # Jobs whose result is also written as plain SQL in sql/<name>.sql (job name
 # -> file name); the tests compare the two.
 REFERENCE_SQL = {

@@ -16,6 +16,7 @@ from tessera.operators import incremental as inc
 from tessera.operators import lookup as lk
 from tessera.operators.dedup import first_per_key
 from tessera.operators.ordering import top_n
+from tessera.operators.spelling import nearest_listed
 from tessera.sources import json_files
 from tessera.sources.tables import CITY_STATES_SCHEMA, TWEET_COLUMNS, TWEETS_SCHEMA, read_table
 
@@ -235,6 +236,15 @@ def geo_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.near_misses(posts, cities, "geo", "city", "rows")
 
 
+def city_spelling_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misspelt city values of the posts with the listed city that they most likely
+    mean, one or two characters away, and their post rows; several rows where
+    listed cities are equally near."""
+    posts, cities = _inputs(spark, tables_dir)
+    values = posts.where("geo is not null").groupBy("geo").agg(F.count(F.lit(1)).alias("posts"))
+    return nearest_listed(values, cities, "geo", "city").select("geo", "city", "distance", "posts")
+
+
 # ---------------------------------------------------------------------------
 # Batches of the feed by day of receipt
 
