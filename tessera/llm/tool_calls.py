@@ -24,7 +24,22 @@ _TYPES = {
 
 def canonical_json(value: object) -> str:
     """JSON with sorted keys, no spaces, and whole numbers without a fraction."""
-    return json.dumps(_plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(_plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def read_json(text: str) -> object:
+    """The value of a JSON text.  ``NaN`` and ``Infinity`` are no JSON (ValueError);
+    a number beyond the range of doubles has no value (OverflowError)."""
+
+    def number(digits: str) -> float:
+        if math.isinf(value := float(digits)):
+            raise OverflowError(digits)
+        return value
+
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is no JSON")
+
+    return json.loads(text, parse_float=number, parse_constant=refuse)
 
 
 def _plain(value: object) -> object:
@@ -62,11 +77,12 @@ def schema_problem(value: object, schema: dict, place: str = "arguments") -> str
 def _has_type(value: object, kind: str) -> bool:
     if isinstance(value, bool) and kind != "boolean":
         return False
-    return isinstance(value, _TYPES.get(kind, object)) and (kind != "integer" or float(value).is_integer())
+    return isinstance(value, _TYPES.get(kind, object)) and (kind != "integer" or isinstance(value, int) or value.is_integer())
 
 
 def _write(rows: pd.DataFrame) -> pd.DataFrame:
-    """The message and the first problem of each linked call."""
+    """The message and the first problem of each linked call.  Arguments that
+    cannot be read stay as their text."""
     out = []
     for row in rows.astype(object).where(rows.notna(), None).itertuples():
         problem, arguments = None, row.arguments
@@ -76,8 +92,13 @@ def _write(rows: pd.DataFrame) -> pd.DataFrame:
             problem = "unknown tool"
         else:
             try:
-                arguments = json.loads(row.arguments or "{}")
-                problem = schema_problem(arguments, json.loads(row.parameters))
+                value = read_json(row.arguments or "{}")
+                canonical_json(value)
+                arguments, problem = value, schema_problem(value, json.loads(row.parameters))
+            except RecursionError:
+                problem = "arguments are nested too deeply"
+            except OverflowError:
+                problem = "arguments hold a number that is too large"
             except ValueError:
                 problem = "arguments are not JSON"
         if problem is None and row.answered is None:
@@ -152,11 +173,13 @@ def pair_calls(calls: DataFrame, results: DataFrame) -> DataFrame:
     Where an identifier is used again, its calls and results are read by turn.
     Results answer the calls since the results before them, in order; if there
     are fewer results than calls, they answer the last ones.  Results ahead of
-    all calls come last.  ``call.number`` counts an identifier's calls.
+    all calls come last.  ``call.number`` counts an identifier's calls.  With both
+    sides numbered in this way, calls and results meet in a hash join.
     """
     key = ["conv_id", "call_id"]
     asked = calls.select(*key, "turn", "name", "arguments", "uses", F.lit(0).alias("answer"))
     answers = results.select(*key, "turn", "content", F.lit(1).alias("answer"))
+    work_root(calls.sparkSession)
     rows = asked.unionByName(answers, allowMissingColumns=True).dropna(subset=key).distinct()
 
     content = ["turn", "answer", "name", "arguments", "uses", "content"]
@@ -177,16 +200,16 @@ def pair_calls(calls: DataFrame, results: DataFrame) -> DataFrame:
     run = Window.partitionBy(*key, "run")
     unanswered = F.greatest(F.sum(is_call - F.col("answer")).over(run), F.lit(0))
     place = F.row_number().over(Window.partitionBy(*key, "run", "answer").orderBy("early", *content))
+    placed = (
+        rows.withColumn("unanswered", unanswered).withColumn("place", place + F.col("answer") * F.col("unanswered")).checkpoint()
+    )
+    met = [*key, "run", "place"]
+    call = F.struct("turn", "number", "name", "arguments", "uses").alias("call")
+    result = F.struct("turn", "content").alias("result")
     return (
-        rows.withColumn("unanswered", unanswered)
-        .withColumn("place", place + F.col("answer") * F.col("unanswered"))
-        .groupBy(*key, "run", "place")
-        .agg(
-            F.max(F.when(F.col("answer") == 0, F.struct("turn", "number", "name", "arguments", "uses"))).alias("call"),
-            F.max(F.when(F.col("answer") == 1, F.struct("turn", "content"))).alias("result"),
-            F.max("reused").alias("reused"),
-        )
-        .select(*key, "call", "result", "reused")
+        placed.where("answer = 0").select(*met, call, "reused")
+        .join(placed.where("answer = 1").select(*met, result, F.col("reused").alias("also_reused")).hint("shuffle_hash"), met, "full")
+        .select(*key, "call", "result", F.coalesce("reused", "also_reused").alias("reused"))
     )
 
 
@@ -221,9 +244,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     Exact repeats of a call or result count once.  If different ones share an
     identifier in a conversation, each is kept (see :func:`pair_calls`), and
-    ``problem`` ends in "identifier is reused".  Before that, it says what is wrong (no call, unknown tool, arguments that are no
-    JSON or break the schema, no result, circular use) and is null otherwise;
-    missing arguments are an empty object.  Sorting a conversation by ``step,
+    ``problem`` ends in "identifier is reused".  Before that, it says what is wrong
+    (no call, unknown tool, arguments that are no JSON, cannot be read or break the
+    schema, no result, circular use) and is null otherwise; missing arguments are an
+    empty object.  Sorting a conversation by ``step,
     turn, call_id`` puts every call after those it uses.  Rows with a null
     conversation or identifier are left out.
     """

@@ -3,7 +3,9 @@ from __future__ import annotations
 import json
 import random
 
-from tessera.llm.tool_calls import call_steps, canonical_json, link_tool_calls, schema_problem
+import pytest
+
+from tessera.llm.tool_calls import call_steps, canonical_json, link_tool_calls, pair_calls, schema_problem
 
 CALLS = "conv_id bigint, turn bigint, call_id string, name string, arguments string, uses array<string>, step string"
 RESULTS = "conv_id bigint, turn bigint, call_id string, content string, problem int"
@@ -74,6 +76,27 @@ def test_steps_of_long_chains_and_joints_equal_a_walk(spark):
     assert len(got) == 520
 
 
+def test_arguments_that_no_double_or_stack_can_hold(spark):
+    # made-up arguments, valid and not
+    texts = {
+        "long": f'{{"n": {"9" * 401}}}', "deep": "[" * 5000 + "]" * 5000, "nan": '{"n": NaN}', "huge": '{"n": 1e999}', "digits": f'{{"n": {"9" * 5000}}}',
+        "minus": '{"n": -Infinity}', "good": '{"n": 1e3}',
+    }
+    rows = link(spark, [(1, 1, i, "f", text, None) for i, text in texts.items()], [(1, 2, i, "done") for i in texts])
+    assert {r["call_id"]: r["problem"] for r in rows} == {
+        "long": None, "deep": "arguments are nested too deeply", "nan": "arguments are not JSON", "minus": "arguments are not JSON",
+        "huge": "arguments hold a number that is too large", "digits": "arguments are not JSON", "good": None,
+    }
+    messages = {r["call_id"]: json.loads(r["message"], parse_constant=pytest.fail)["arguments"] for r in rows}
+    assert messages == {**texts, "long": {"n": int("9" * 401)}, "good": {"n": 1000}}
+
+
+def test_calls_and_results_meet_in_a_hash_join(spark):
+    calls = spark.createDataFrame([(1, 1, "a", "f", "{}", None, "x")], CALLS)
+    pairs = pair_calls(calls, spark.createDataFrame([(1, 2, "a", "done", 0)], RESULTS))
+    assert "ShuffledHashJoin" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark):
     assert link(spark, [], []) == []
 
