@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from hashlib import sha256
+from urllib.parse import quote
 from uuid import UUID
 
 import pyarrow as pa
@@ -64,7 +65,7 @@ def warc_record(page_id: int, url: str | None, captured: datetime, payload: byte
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": _record_id(page_id),
         "WARC-Date": captured.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
-        "WARC-Target-URI": re.sub(r"\s", lambda m: f"%{ord(m[0]):02X}", url or ""),
+        "WARC-Target-URI": re.sub(r"\s", lambda m: quote(m[0]), url or ""),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
@@ -181,12 +182,14 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     A payload is the html in UTF-8 (null: empty).  Of equal payloads of at
     least ``LEAST_REVISIT_BYTES`` bytes, the smallest page id keeps the payload
     and the others refer to it.  Rows with a null page id are left out; a page
-    id on several rows is written for each.  Other columns are ignored.
+    id on several rows is written for each.  A null capture time counts as the
+    start of 1970.  Other columns are ignored.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     captures = pages.where("page_id is not null").select(
-        F.col("page_id").cast("bigint").alias("page_id"), "url", url_key(F.col("url")).alias("url_key"), "captured", "html",
+        F.col("page_id").cast("bigint").alias("page_id"), "url", url_key(F.col("url")).alias("url_key"),
+        F.coalesce("captured", F.timestamp_seconds(F.lit(0))).alias("captured"), "html",
         F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("bytes"),
     )
     repeated = (
@@ -250,13 +253,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     captured``.  Each archive is read once, front to back."""
     history = spark.read.schema(_INDEX).parquet(f"{folder}/history")
     schema = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, url_key string, captured timestamp"
-    return history.repartition("archive").sortWithinPartitions("archive", "offset").mapInArrow(_read, schema)
+    archives = history.agg(F.count_distinct("archive")).first()[0]
+    return history.repartition(max(archives, 1), "archive").sortWithinPartitions("archive", "offset").mapInArrow(_read, schema)
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all ``pages`` and read them back.  The table has no capture
-    times; pages count as captured one second apart, in page order."""
+    times; pages count as captured one second apart, in page order, starting
+    over after 2^31 seconds, as page ids can be any integers."""
     folder = new_work_path(spark, "web-archives")
     pages = read_table(spark, tables_dir, "pages")
-    write_archives(pages.select("page_id", "url", "html", F.timestamp_seconds("page_id").alias("captured")), folder)
+    write_archives(pages.select("page_id", "url", "html", F.timestamp_seconds(F.pmod("page_id", F.lit(2**31))).alias("captured")), folder)
     return read_archives(spark, folder)

@@ -31,7 +31,7 @@ def test_round_trip(spark, scratch, monkeypatch):
     long, short = "<p>ü" * 300_000, "x" * 99
     pages = [(i, f"http://h{i % 5}.example.com/p{i}?q#f", TIME, f"page {i}" * 20, 0, "") for i in range(20)]
     pages += [(50, "no scheme", TIME, long, 0, ""), (40, None, TIME, long, 0, ""), (45, "http://a\r\nb/", TIME, long, 0, "")]
-    pages += [(60, "http://s/", TIME, short, 0, ""), (61, "http://s/", TIME, short, 0, ""), (62, "http://n/", TIME, None, 0, ""), (-5, "", TIME, "", 0, "")]
+    pages += [(60, "http://s/", TIME, short, 0, ""), (61, "http://s/", TIME, short, 0, ""), (62, "http://n/", TIME, None, 0, ""), (-5, "", TIME, "", 0, ""), (2**60, "http://a\u3000b/", None, "late", 0, "")]
     pages += [(None, "http://gone/", TIME, "x", 0, "")]
     folder = f"file:{scratch}/warc"
     write_archives(spark.createDataFrame(pages, SCHEMA).repartition(3), folder)
@@ -61,6 +61,13 @@ def test_history_is_ordered_across_ranges(spark, scratch, monkeypatch):
     assert len(ranges) > 2 and [e for r in ranges for e in r] == sorted(e for r in ranges for e in r)
 
 
+def test_pages_with_any_ids(spark, scratch):
+    ids = [0, 300_000_000_000, 2**60, 2**63 - 1, -(2**63)]
+    spark.createDataFrame([(i, "http://a/", f"page {i}") for i in ids], "page_id bigint, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r["page_id"]: r["payload_digest"] for r in web_archives.page_archives(spark, scratch).collect()}
+    assert got == {i: sha256(f"page {i}".encode()).hexdigest() for i in ids}
+
+
 def test_empty_table(spark, scratch):
     write_archives(spark.createDataFrame([], SCHEMA), f"{scratch}/none")
     assert read_archives(spark, f"{scratch}/none").collect() == []
