@@ -23,6 +23,8 @@ RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
+# A host is blocked from this share of distrust on, against all hosts as seeds.
+LEAST_BAD = 0.5
 DAMPING = 0.85
 # Rounds end when all scores together change by less than this share of the
 # seeds, which takes 57 rounds at most.
@@ -93,32 +95,38 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``host, trust, distrust`` for every host that either reaches.
+    """``host, trust, distrust, usual`` for every host that any of them reaches.
 
     ``links``: ``source, target, links``.  ``seeds``: ``host, kind`` with kind
     ``trust`` or ``distrust``.  Trust follows links and splits by their number;
     distrust follows them backwards.  Each seed brings the same amount, so the
-    two compare.  Every round is checkpointed.
+    two compare.  ``usual`` is the distrust that the host's links would bring it if
+    every host were a seed.  Every round is checkpointed.
     """
     work_root(links.sparkSession)
     forward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "links")
-    backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"), "links")
+    backward = links.select(
+        F.explode(F.array(F.lit("distrust"), F.lit("usual"))).alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"), "links"
+    )
     ways = forward.unionByName(backward)
     totals = ways.groupBy("kind", "host").agg(F.sum("links").alias("all"))
     ways = ways.join(totals, ["kind", "host"]).select("kind", "host", "next", (F.col("links") / F.col("all")).alias("share")).checkpoint()
-    start = seeds.distinct().select("kind", "host", F.lit(1 - DAMPING).alias("score")).checkpoint()
-    scores, amount = start, start.count() * (1 - DAMPING)
-    while amount:
+    everyone = links.select(F.explode(F.array("source", "target")).alias("host"), F.lit("usual").alias("kind"))
+    start = seeds.select("host", "kind").unionByName(everyone).distinct().select("kind", "host", F.lit(1 - DAMPING).alias("score")).checkpoint()
+    amounts = {row["kind"]: row["amount"] for row in start.groupBy("kind").agg(F.sum("score").alias("amount")).collect()}
+    scores = start
+    while amounts:
         moved = ways.join(scores, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
         new = start.unionByName(moved).groupBy("kind", "host").agg(F.sum("score").alias("score")).checkpoint()
         before = scores.select("kind", "host", (-F.col("score")).alias("score"))
-        change = new.unionByName(before).groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("change")).agg(F.sum("change")).first()[0]
+        by_host = new.unionByName(before).groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("change"))
+        changes = by_host.groupBy("kind").agg(F.sum("change").alias("change")).collect()
         scores = new
-        if change < TOLERANCE * amount:
+        if all(row["change"] < TOLERANCE * amounts[row["kind"]] for row in changes):
             break
-    return scores.groupBy("host").agg(
-        *[F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind) for kind in ("trust", "distrust")]
-    )
+    trust, distrust, usual = (F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)) for kind in ("trust", "distrust", "usual"))
+    brought = F.greatest(usual - (1 - DAMPING), F.lit(0.0))  # without what the host has as a seed
+    return scores.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust"), brought.alias("usual"))
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -128,9 +136,12 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     A page that a rule fits gets the rule's verdict.  Hosts with most pages
     allowed by rules are trusted seeds, those with most pages blocked are
     distrusted ones.  A page without a rule is blocked if its host has more
-    distrust than trust, however little: a blocked host's distrust is split
-    over all that link to it, so large link farms get small shares.  Otherwise,
-    and without a host or any evidence, it is allowed.  Null html has no links.
+    distrust than trust, and at least half of what its links would bring it if every
+    host were distrusted.  A blocked host's distrust is split over all that link to
+    it, so members of a large link farm have little of both and are blocked, while
+    a host with one of many links leading to a blocked one in the end is not.
+    Otherwise, and without a host or any evidence, it is allowed.  Null html has no
+    links.
     """
     ruled = match_rules(pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")), rules)
     allowed, blocked = (F.avg(F.coalesce(F.col("ruled") == verdict, F.lit(False)).cast("int")) for verdict in ("allow", "block"))
@@ -138,7 +149,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     seeds = ruled.where("host <> ''").groupBy("host").agg(kind.alias("kind")).where("kind is not null")
     links = host_links(pages.select(url_host(F.col("url")).alias("host"), "html"))
     scores = propagate(links, seeds)
-    by_host = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
+    mostly_bad = F.col("distrust") >= LEAST_BAD * F.col("usual")
+    by_host = F.when((F.col("distrust") > F.col("trust")) & mostly_bad, "block").otherwise("allow")
     return ruled.join(broadcast_if_small(scores), "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", by_host).alias("verdict"),
         F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"),

@@ -58,18 +58,29 @@ def test_large_link_farms_are_blocked(spark):
     assert got == {i: "allow" if i == 1 else "block" for i in range(202)}
 
 
+def test_hosts_far_from_a_blocked_one_are_allowed(spark):
+    link = lambda *hosts: "".join(f"<a href='http://{host}/'>" for host in hosts)
+    pages = [
+        (0, "http://bad.net/es/", None), (1, "http://near.org/", link("bad.net")), (2, "http://between.org/", link("near.org", "fine1.org")),
+        (3, "http://far.org/", link("between.org", "fine1.org", "fine2.org")), (4, "http://fine1.org/", None), (5, "http://fine2.org/", None),
+    ]
+    got = judge_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string"), rules(spark)).collect()
+    assert {r["page_id"] for r in got if r["verdict"] == "block"} == {0, 1}
+
+
 def test_scores_equal_power_iteration(spark):
     rng = np.random.default_rng(4)
     counts = rng.integers(0, 4, (8, 8)) * (rng.random((8, 8)) < 0.4)
     np.fill_diagonal(counts, 0)
     links = spark.createDataFrame([(f"h{a}", f"h{b}", int(counts[a, b])) for a, b in zip(*counts.nonzero())], "source string, target string, links bigint")
     seeds = spark.createDataFrame([("h0", "trust"), ("h1", "trust"), ("h2", "distrust")], "host string, kind string")
-    got = {r["host"]: (r["trust"], r["distrust"]) for r in propagate(links, seeds).collect()}
-    for column, (matrix, start) in enumerate([(counts, [0, 1]), (counts.T, [2])]):
+    got = {r["host"]: (r["trust"], r["distrust"], r["usual"]) for r in propagate(links, seeds).collect()}
+    linked = np.flatnonzero(counts.any(axis=0) | counts.any(axis=1))
+    for column, (matrix, start) in enumerate([(counts, [0, 1]), (counts.T, [2]), (counts.T, linked)]):
         steps = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
         seed = np.isin(np.arange(8), start) * (1 - DAMPING)
-        expected = np.linalg.solve(np.eye(8) - DAMPING * steps.T, seed)
-        assert np.allclose([got.get(f"h{i}", (0, 0))[column] for i in range(8)], expected, atol=1e-3)
+        expected = np.linalg.solve(np.eye(8) - DAMPING * steps.T, seed) - (seed if column == 2 else 0)
+        assert np.allclose([got.get(f"h{i}", (0, 0, 0))[column] for i in range(8)], expected, atol=1e-3)
 
 
 def test_empty_tables(spark):
