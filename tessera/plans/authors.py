@@ -19,7 +19,8 @@ from tessera.operators.skew import join_group_values
 from tessera.plans.links import FINAL_ONLY_SAVE_EVERY, rank_adjacency
 from tessera.plans.points import K, SEED, cached
 from tessera.plans.posts import dedup_posts
-from tessera.sources.tables import read_table
+from tessera.sources.tables import TWEETS_SCHEMA, read_table
+from tessera.streaming import sessions
 
 # A # after white space or at the start, then letters, marks, digits or _.
 HASHTAG = r"(?<![^ \t\n\r])#([\p{L}\p{M}\p{Nd}_]+)"
@@ -125,6 +126,17 @@ def author_segments(spark: SparkSession, tables_dir: str, k: int = K) -> DataFra
     return km.centres_frame(spark, km.centres(model)).join(sizes, "cluster").select("cluster", "authors", "center")
 
 
+def author_sessions_from_stream(spark: SparkSession, source: str, work: str, files_per_batch: int = 4) -> DataFrame:
+    """Runs of an author's posts with less than 30 minutes between them, from the
+    post files that arrive under ``source`` in order of receipt: those that are
+    over, and those still open after the files there are now.  Posts received over
+    24 hours late, or before they were written, are in no session; they are in
+    :func:`tessera.streaming.sessions.posts_set_aside`.  Calling it again with the
+    same ``work`` folder continues where it stopped."""
+    sessions.start_sessions(spark, source, TWEETS_SCHEMA, work, files_per_batch).awaitTermination()
+    return sessions.delivered_sessions(spark, work).unionByName(sessions.open_sessions(spark, work))
+
+
 # Jobs whose result is also written as plain SQL in sql/<name>.sql (job name
 # -> file name); the tests compare the two.
 REFERENCE_SQL = {
