@@ -141,5 +141,5 @@ def insert_new(
             .select(partition_col, id_col)
         )
     new_rows = batch if stored is None else batch.join(stored, [partition_col, id_col], "left_anti")
-    # a file or few for each partition value, also when many tasks hold its rows
-    new_rows.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(stored_path)
+    # a file or few for each partition value; a value with very many rows is split
+    new_rows.hint("rebalance", F.col(partition_col)).write.mode("append").partitionBy(partition_col).parquet(stored_path)

@@ -3,11 +3,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tessera.config import session_setting
+from tessera.operators import incremental as inc
 from tessera.plans import posts
 from tessera.sources.tables import CITY_STATES_SCHEMA, TWEETS_SCHEMA
 
@@ -106,3 +109,12 @@ def test_stop_between_a_batch_and_its_marker(spark, tables, tmp_path):
     assert counts(posts.count_by_state_in_batches(spark, tables, str(store))) == counts(posts.tweets_by_state(spark, tables))
     got = posts.upsert_posts_by_day(spark, tables, str(stored_posts))
     assert sorted(r.tweet_id for r in got.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(40_000).selectExpr("id", "sha2(string(id), 256) AS text", "if(id < 10, 'small', 'large') AS part").repartition(8)
+    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(512 << 10)):
+        inc.insert_new(f"{scratch}/store", spark, rows, "id", "part", "id bigint, text string, part string")
+    assert len(list(Path(scratch, "store", "part=large").glob("*.parquet"))) > 2
+    assert len(list(Path(scratch, "store", "part=small").glob("*.parquet"))) == 1
+    assert spark.read.parquet(f"{scratch}/store").count() == 40_000
