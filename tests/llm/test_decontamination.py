@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 from tessera.llm.decontamination import benchmark_matches, drop_contaminated
 
 ITEM = "the quick brown fox jumps over the lazy dog while nine wise owls watch from old oak trees nearby"
@@ -32,6 +34,32 @@ def test_share_at_the_threshold_counts(spark):
     assert found(spark, docs, [(1, item)]) == {(1, 1): 0.8}
 
 
+def test_equals_comparing_every_item_with_every_document(spark):
+    """Made-up texts of few words, with pieces of items of many sizes."""
+    rng = random.Random(8)
+    text = lambda n: [rng.choice("abcdefghijkl") for _ in range(n)]
+    items = [(i, text(rng.choice([5, 6, 9, 17, 40, 90]))) for i in range(30)]
+    docs = []
+    for i in range(150):
+        item = rng.choice(items)[1]
+        cut = item[: max(5, int(len(item) * rng.uniform(0.6, 1.1)))]
+        docs.append((i, text(rng.randrange(40)) + cut + text(rng.randrange(40))))
+
+    def runs(words):
+        return {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+
+    held = {i: runs(words) for i, words in docs}
+    expected = {}
+    for item, words in items:
+        wanted = runs(words)
+        for doc, has in held.items():
+            if len(wanted & has) >= 0.8 * len(wanted) - 1e-9:
+                expected[doc, item] = round(len(wanted & has) / len(wanted), 3)
+    joined = lambda rows: [(i, " ".join(words)) for i, words in rows]
+    assert found(spark, joined(docs), joined(items)) == expected
+    assert len(expected) > 50 and min(expected.values()) < 1
+
+
 def test_odd_rows(spark):
     docs = [(1, None), (2, ""), (3, "!!"), (None, ITEM), (4, ITEM), (4, ITEM), (5, "Two words"), (6, "just two words more"), (7, "two other words")]
     items = [(1, None), (2, ""), (3, ITEM), (3, ITEM), (4, ITEM), (None, ITEM), (5, "two words")]

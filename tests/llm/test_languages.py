@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import itertools
 import os
 import random
 
+import numpy as np
 import pytest
 
 from tessera.llm.languages import Detector, held_out, keep_determined, train, train_on, with_languages
@@ -74,3 +76,18 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id bigint, text string, lang string")
     assert with_languages(docs).select("language.lang", "language.score").collect() == [("und", 0.0)]
     assert with_languages(docs.limit(0)).collect() == []
+
+
+def test_viterbi_equals_trying_every_path(detector):
+    rng = np.random.default_rng(6)
+    scores = rng.normal(scale=6, size=(6, 40, 3)).astype(np.float32)
+    paths = detector._viterbi(scores)
+
+    def value(path, text):
+        changes = sum(a != b for a, b in itertools.pairwise(path))
+        return sum(float(scores[step, text, language]) for step, language in enumerate(path)) - detector._penalty * changes
+
+    for text in range(scores.shape[1]):
+        best = max(value(path, text) for path in itertools.product(range(3), repeat=6))
+        assert value(paths[:, text], text) == pytest.approx(best)
+    assert len({tuple(path) for path in paths.T}) > 3
