@@ -27,7 +27,7 @@ ROUNDS_PER_SAVE = 5
 SKETCH_SIZE = 11
 
 
-def _saved(df: DataFrame, name: str, measure: Column | None = None) -> tuple[DataFrame, object]:
+def saved(df: DataFrame, name: str, measure: Column | None = None) -> tuple[DataFrame, object]:
     """``df`` written as a table and read again, and the value of the aggregate
     ``measure`` over its rows, taken while they were written."""
     spark = df.sparkSession
@@ -70,7 +70,7 @@ def build_page_graph(lines: DataFrame, line_col: str = "line") -> PageGraph:
     starts with one links nothing, though its other tokens are pages."""
     line = F.col(line_col)
     tokens = lines.select(F.explode(line_tokens(line)).alias("page")).where("page <> ''").distinct()
-    links, _ = _saved(
+    links, _ = saved(
         lines.select(line_node(line).alias("source"), F.explode(line_out_links(line)).alias("target"))
         .where("source <> '' and target <> '' and source <> target")
         .distinct(),
@@ -81,10 +81,10 @@ def build_page_graph(lines: DataFrame, line_col: str = "line") -> PageGraph:
     known = tokens.join(counts, "page", "left").select("page", F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours"))
     # equally linked pages in an order that has nothing to do with their links
     order = [F.col("neighbours").desc(), F.xxhash64("page"), F.col("page")]
-    pages, count = _saved(number_rows(known, order, "id"), "pages")
+    pages, count = saved(number_rows(known, order, "id"), "pages")
     for name, number in (("source", "src"), ("target", "dst")):
         links = join_group_values(links, pages.select(F.col("page").alias(name), F.col("id").alias(number)), [name]).drop(name)
-    links, _ = _saved(links, "numbered-links")
+    links, _ = saved(links, "numbered-links")
     return PageGraph(pages, links, count <= BROADCAST_MAX_ROWS)
 
 
@@ -97,7 +97,7 @@ def triangles(graph: PageGraph) -> DataFrame:
     triangle shows once, where the lists of two neighbours overlap.
     """
     ahead = graph.neighbour_pairs().groupBy("a").agg(F.collect_list("b").alias("ahead"))
-    ahead, _ = _saved(ahead, "better-linked-neighbours")
+    ahead, _ = saved(ahead, "better-linked-neighbours")
     sides = ahead.select("a", "ahead", F.explode("ahead").alias("b"))
     met = join_group_values(sides, ahead.select(F.col("a").alias("b"), F.col("ahead").alias("beyond")), ["b"])
     closed = met.select("a", "b", F.array_intersect("ahead", "beyond").alias("common")).where(F.size("common") > 0)
@@ -128,7 +128,7 @@ def core_numbers(graph: PageGraph) -> DataFrame:
     degree and coreness", 2016).  Neighbours are counted by value first, so a hub
     has a row for each value and not for each neighbour.
     """
-    pairs, _ = _saved(graph.neighbour_pairs(), "neighbour-pairs")
+    pairs, _ = saved(graph.neighbour_pairs(), "neighbour-pairs")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     cores = graph.pages.where("neighbours > 0").select("id", F.col("neighbours").alias("core"))
     total = None
@@ -137,7 +137,7 @@ def core_numbers(graph: PageGraph) -> DataFrame:
         by_value = seen.groupBy("a", "core").agg(F.count(F.lit(1)).alias("n"))
         at_least = F.sum("n").over(Window.partitionBy("a").orderBy(F.col("core").desc()))
         h = by_value.select("a", F.least("core", at_least).alias("h")).groupBy(F.col("a").alias("id")).agg(F.max("h").alias("core"))
-        cores, new_total = _saved(h, "core-numbers", F.sum("core"))
+        cores, new_total = saved(h, "core-numbers", F.sum("core"))
         if new_total == total:
             break
         total = new_total
@@ -156,7 +156,7 @@ def strong_components(graph: PageGraph) -> DataFrame:
     """
     left, settled = graph.links, None
     while True:
-        left, count = _saved(_between_linked_both_ways(graph, left), "links-on-cycles")
+        left, count = saved(_between_linked_both_ways(graph, left), "links-on-cycles")
         if not count:
             break
         reach = _smallest_reachable(graph, left)
@@ -169,7 +169,7 @@ def strong_components(graph: PageGraph) -> DataFrame:
         left = left.where("src_seen = dst_seen").select("src", "dst")
     if settled is None:
         return graph.pages.select("page", F.col("page").alias("component"), F.lit(1).cast("bigint").alias("size"))
-    rooted, _ = _saved(
+    rooted, _ = saved(
         graph.pages.join(settled, "id", "left").select("page", F.coalesce("root", "id").alias("root")), "rooted-pages"
     )
     names = rooted.groupBy("root").agg(F.min("page").alias("component"), F.count(F.lit(1)).alias("size"))
@@ -202,7 +202,7 @@ def _smallest_reachable(graph: PageGraph, links: DataFrame) -> DataFrame:
         )
         best = heard.groupBy("id").agg(*[F.min(c).alias(c) for c in ("above", "below", "was_above", "was_below")])
         moved = (F.col("above") < F.col("was_above")) | (F.col("below") < F.col("was_below"))
-        state, moves = _saved(best.select("id", "above", "below", moved.alias("moved")), "reachable", F.count_if("moved"))
+        state, moves = saved(best.select("id", "above", "below", moved.alias("moved")), "reachable", F.count_if("moved"))
         if not moves:
             return state
 
@@ -217,12 +217,12 @@ def hubs_and_authorities(graph: PageGraph, rounds: int = 30) -> DataFrame:
     for done in range(1, rounds + 1):
         authority = graph.look_up(graph.links, hub, "src").groupBy("dst").agg(F.sum("hub").alias("authority"))
         if done % ROUNDS_PER_SAVE == 0 or done == rounds:
-            authority, largest = _saved(authority, "authorities", F.max("authority"))
+            authority, largest = saved(authority, "authorities", F.max("authority"))
             authority = authority.select("dst", (F.col("authority") / F.lit(largest or 1.0)).alias("authority"))
         hub = graph.look_up(graph.links, authority, "dst").groupBy("src").agg(F.sum("authority").alias("hub"))
     if authority is None:
         return graph.pages.select("page", F.lit(0.0).alias("hub"), F.lit(0.0).alias("authority"))
-    hub, hub_squares = _saved(hub, "hubs", F.sum(F.col("hub") * F.col("hub")))
+    hub, hub_squares = saved(hub, "hubs", F.sum(F.col("hub") * F.col("hub")))
     squares = authority.agg(F.sum(F.col("authority") * F.col("authority"))).first()[0]
     scores = hub.withColumnRenamed("src", "id").join(authority.withColumnRenamed("dst", "id"), "id", "full")
     scaled = [
@@ -241,7 +241,7 @@ def within_clicks(graph: PageGraph, clicks: int = 3) -> DataFrame:
     reach = graph.pages.groupBy(F.col("id").alias("dst")).agg(F.hll_sketch_agg("id", SKETCH_SIZE).alias("reach"))
     for _ in range(clicks):
         merged = join_group_values(steps, reach, ["dst"]).groupBy("src").agg(F.hll_union_agg("reach").alias("reach"))
-        reach, _ = _saved(merged.withColumnRenamed("src", "dst"), "pages-within-clicks")
+        reach, _ = saved(merged.withColumnRenamed("src", "dst"), "pages-within-clicks")
     return graph.for_all_pages(
         reach.withColumnRenamed("dst", "id"), F.hll_sketch_estimate("reach").cast("double").alias("reached")
     )

@@ -14,6 +14,8 @@ from tessera.functions.timeutil import utc_day
 from tessera.operators import kmeans as km
 from tessera.operators import lookup as lk
 from tessera.operators.bursts import bursts
+from tessera.operators.communities import communities
+from tessera.operators.ordering import number_rows
 from tessera.operators.pagerank import STANDARD
 from tessera.operators.skew import join_group_values
 from tessera.plans.links import FINAL_ONLY_SAVE_EVERY, rank_adjacency
@@ -84,17 +86,23 @@ def author_home_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     return home.join(totals, "user_id").select("user_id", "home.state", "home.posts", "located_posts")
 
 
-def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Authors ranked by who mentions them: textbook PageRank, 30 rounds, over
-    the links from a post's author to every author named in it as ``@name``
-    (between white space, exactly); with the mentions each one receives."""
+def _mentions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All authors (``node``), and ``user_name, node`` for every time that a post
+    names an author as ``@name``, between white space and exactly."""
     posts = _posts(spark, tables_dir, "user_name", "tweet")
     names = posts.select(F.col("user_name").alias("node")).distinct()
     words = posts.select("user_name", F.explode(F.split("tweet", r"[ \t\n\r]")).alias("word")).where(F.startswith("word", F.lit("@")))
     mentions = words.select("user_name", F.expr("substring(word, 2)").alias("node"))
     path = new_work_path(spark, "author-mentions")
     join_group_values(mentions, names, ["node"], "left_semi").write.parquet(path)
-    mentions = spark.read.parquet(path)
+    return names, spark.read.parquet(path)
+
+
+def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors ranked by who mentions them: textbook PageRank, 30 rounds, over
+    the links from a post's author to every author named in it as ``@name``
+    (between white space, exactly); with the mentions each one receives."""
+    names, mentions = _mentions(spark, tables_dir)
     adjacency = names.select("node", F.array().cast("array<string>").alias("out_links")).unionByName(
         mentions.select(F.col("user_name").alias("node"), F.array("node").alias("out_links"))
     )
@@ -105,6 +113,29 @@ def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def author_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of authors who mention one another more than chance would have it,
+    named by their first author, with the modularity of the whole division.  How
+    often two authors mention each other, either way, is the weight between them;
+    an author without such mentions is alone."""
+    names, mentions = _mentions(spark, tables_dir)
+    ids = number_rows(names.where("node is not null"), [F.col("node")], "id")
+    pairs = (
+        mentions.where("user_name <> node")
+        .groupBy(F.least("user_name", "node").alias("x"), F.greatest("user_name", "node").alias("y"))
+        .agg(F.count(F.lit(1)).alias("weight"))
+    )
+    for name, number in (("x", "a"), ("y", "b")):
+        pairs = join_group_values(pairs, ids.select(F.col("node").alias(name), F.col("id").alias(number)), [name])
+    found, modularity = communities(pairs.select("a", "b", "weight"))
+    placed = ids.join(found, "id", "left").select("node", F.coalesce("community", "id").alias("community"))
+    # ids follow the names, so the smallest id of a community is its first name
+    firsts = ids.select(F.col("id").alias("community"), F.col("node").alias("first"))
+    return join_group_values(placed, firsts, ["community"]).select(
+        F.col("node").alias("user_name"), F.col("first").alias("community"), F.lit(modularity).alias("modularity")
+    )
+
+
 def author_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``user_id, features``: the share of an author's posts written in each
     UTC hour of the day."""

@@ -39,6 +39,13 @@ def test_influence_equals_power_iteration(spark, tables):
     np.testing.assert_allclose([got[n][1] for n in names], rank, rtol=1e-9)
 
 
+def test_communities_of_authors(spark, tables):
+    """ann and bob mention each other three times, dee mentions cy."""
+    rows = authors.author_communities(spark, tables).collect()
+    assert {r["user_name"]: r["community"] for r in rows} == {"ann": "ann", "bob": "ann", "cy": "cy", "dee": "cy"}
+    assert all(r["modularity"] == pytest.approx(1 - (6 / 8) ** 2 - (2 / 8) ** 2) for r in rows)
+
+
 def test_segments_group_authors_by_hour(spark, tables):
     rows = authors.author_segments(spark, tables).collect()
     assert sorted(r["authors"] for r in rows) == [2, 2]
