@@ -12,6 +12,8 @@ join: whoever moves finds the community that it chose still there.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -37,8 +39,8 @@ def _may_join(community: Column, turn: int) -> Column:
 def _move(state: DataFrame, links: DataFrame, total: float, turn: int, few: bool) -> tuple[DataFrame, Row]:
     """``id, degree, community, next`` for the nodes of ``state``, and what was
     measured on the way: ``wanted`` (nodes that would rather be elsewhere),
-    ``within`` (weight inside communities, from both ends) and ``squares`` (the
-    sum of the communities' squared degrees).
+    ``moved`` (those that go), ``within`` (weight inside communities, from both
+    ends) and ``squares`` (the sum of the communities' squared degrees).
 
     Weights are summed for each node and community before anything is compared,
     so a node with very many links is spread over tasks like any other.
@@ -69,6 +71,7 @@ def _move(state: DataFrame, links: DataFrame, total: float, turn: int, few: bool
     )
     measures = F.struct(
         F.count_if("better").alias("wanted"),
+        F.count_if(F.col("next") != F.col("now.community")).alias("moved"),
         F.sum("now.weight").alias("within"),
         F.sum(F.col("degree") * F.col("now.held")).alias("squares"),
     )
@@ -76,19 +79,22 @@ def _move(state: DataFrame, links: DataFrame, total: float, turn: int, few: bool
     return table.select("id", "degree", F.col("now.community").alias("community"), "next"), seen
 
 
-def _settle(links: DataFrame, nodes: DataFrame, total: float, inner: float, few: bool) -> tuple[DataFrame, float, float]:
+def _settle(links: DataFrame, nodes: DataFrame, total: float, inner: float, few: bool) -> tuple[DataFrame, float]:
     """Move the ``nodes`` (``id, degree``) until that brings little: the best
-    ``id, degree, community`` on the way, its modularity, and what that is above
-    the start.  ``inner`` is the weight inside nodes, from both ends."""
-    state = nodes.select("id", "degree", F.col("id").alias("community"))
-    found, best = [], state
-    while True:
-        moved, seen = _move(state, links, total, len(found), few)
-        found.append((inner + seen["within"]) / total - seen["squares"] / total**2)
-        if found[-1] == max(found):
+    ``id, degree, community`` on the way, and how far its modularity is above the
+    start's.  ``inner`` is the weight inside nodes, from both ends."""
+    state = best = nodes.select("id", "degree", F.col("id").alias("community"))
+    found: list[float] = []
+    for turn in count():
+        moved, seen = _move(state, links, total, turn, few)
+        now = (inner + seen["within"]) / total - seen["squares"] / total**2
+        if not found or now > max(found):
             best = moved.select("id", "degree", "community")
+        # where the coins let nobody go, the next round says more
+        if seen["moved"] or not seen["wanted"]:
+            found.append(now)
         if not seen["wanted"] or (len(found) > PATIENCE and max(found) - max(found[:-PATIENCE]) < LEAST_GAIN):
-            return best, max(found), max(found) - found[0]
+            return best, max(found) - found[0]
         state = moved.select("id", "degree", F.col("next").alias("community"))
 
 
@@ -105,12 +111,12 @@ def communities(links: DataFrame) -> tuple[DataFrame, float]:
     none = links.sparkSession.createDataFrame([], "id bigint, community bigint")
     if not total:
         return none, 0.0
-    nodes, count = saved(first.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree")), "community-nodes")
-    few = count <= BROADCAST_MAX_ROWS
+    nodes, size = saved(first.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree")), "community-nodes")
+    few = size <= BROADCAST_MAX_ROWS
     members, between, inner = nodes.select("id", F.col("id").alias("node")), first, 0.0
     while True:
         between, _ = saved(_look_up(between, nodes.withColumnRenamed("id", "src"), "src", few), "weighted-links")
-        state, _, gain = _settle(between, nodes, total, inner, few)
+        state, gain = _settle(between, nodes, total, inner, few)
         if gain <= 0:
             break
         places = state.select(F.col("id").alias("node"), "community")

@@ -66,6 +66,12 @@ def test_modularity_is_near_that_of_single_moves(spark, links):
     assert all(c == min(n for n in community if community[n] == c) for c in community.values())
 
 
+def test_one_pair(spark):
+    """However the coins fall, two linked nodes find together."""
+    found, score = communities(spark.createDataFrame([(3, 8, 1), (20, 21, 1)], "a bigint, b bigint, weight bigint"))
+    assert sorted(map(tuple, found.collect())) == [(3, 3), (8, 3), (20, 20), (21, 20)] and score == 0.5
+
+
 def test_no_links(spark):
     found, score = communities(spark.createDataFrame([], "a bigint, b bigint, weight bigint"))
     assert found.collect() == [] and score == 0
