@@ -34,6 +34,8 @@ BLOCK_WORDS, LEAST_BLOCKS = 1024, 256
 SHARD_SLOTS = 4096
 SEED = 7
 
+# What tells documents apart.
+DOCUMENT = ["doc", "version", "copy"]
 _LOWEST = -(2**63)
 
 
@@ -122,13 +124,14 @@ def _order(seed: int):
 class Mix:
     """The plan of a mix: which parts of which documents go where.
 
-    * ``documents``: ``doc, version, source_no, size, start`` -- each different
+    * ``documents``: ``doc, version, copy, source_no, size, start`` -- each
       document with its words and its first word's place in its source
     * ``sources``: ``source_no, source, source_size, target, block_words, blocks``
     * ``slots``: ``source_no, shard, slot, block`` -- the mix, block by block
 
-    A document is told apart by id (``doc``, the smallest integer for null) and
-    by a hash of source and text (``version``); exact repeats count once.
+    A document is told apart by id (``doc``, the smallest integer for null), by a
+    hash of source and text (``version``) and, among repeated rows, by a number
+    (``copy``); each of them has words of its own in the mix.
     """
 
     def __init__(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = SEED):
@@ -138,10 +141,10 @@ class Mix:
         sizes = (
             docs.select(
                 *self._keys(),
+                F.monotonically_increasing_id().alias("copy"),
                 F.col(source_col).alias("source"),
                 F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
             )
-            .dropDuplicates(["doc", "version"])
             .checkpoint()
         )
         block_words = F.least(F.lit(BLOCK_WORDS), F.greatest(F.lit(1), F.floor(F.col("source_size") / LEAST_BLOCKS)))
@@ -152,7 +155,7 @@ class Mix:
             .checkpoint()
         )
         known = broadcast_if_small(self.sources.select("source_no", "source"))
-        numbered = sizes.join(known, sizes.source.eqNullSafe(known.source)).select("doc", "version", "source_no", "size")
+        numbered = sizes.join(known, sizes.source.eqNullSafe(known.source)).select(*DOCUMENT, "source_no", "size")
         self.documents = _with_starts(numbered)
         self.slots = self._slots(seed)
 
@@ -177,7 +180,7 @@ class Mix:
         return slots.mapInPandas(_order(seed), "source_no int, shard bigint, slot bigint, block bigint")
 
     def parts(self) -> DataFrame:
-        """``doc, version, first, last, times``: runs of a document's words, from
+        """``doc, version, copy, first, last, times``: runs of a document's words, from
         0, that the mix takes and how often."""
         lengths = broadcast_if_small(self.sources.select("source_no", "block_words"))
         end = F.col("start") + F.col("size")
@@ -189,15 +192,15 @@ class Mix:
             .withColumn("last", F.least((F.col("block") + 1) * F.col("block_words"), end) - F.col("start") - 1)
         )
         times = self.slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
-        return pieces.join(times, ["source_no", "block"]).select("doc", "version", "first", "last", "times")
+        return pieces.join(times, ["source_no", "block"]).select(*DOCUMENT, "first", "last", "times")
 
     def taken(self) -> DataFrame:
-        """One row for each different document: ``doc, size, source, source_size,
+        """One row for each document: ``doc, size, source, source_size,
         target, taken`` (words that the mix takes from it, repeats counted)."""
-        words = self.parts().groupBy("doc", "version").agg(F.sum(F.expr("(last - first + 1) * times")).alias("taken"))
+        words = self.parts().groupBy(*DOCUMENT).agg(F.sum(F.expr("(last - first + 1) * times")).alias("taken"))
         about = broadcast_if_small(self.sources.select("source_no", "source", "source_size", "target"))
         return (
-            self.documents.join(words, ["doc", "version"], "left")
+            self.documents.join(words, DOCUMENT, "left")
             .join(about, "source_no")
             .select(
                 F.when(F.col("doc") != _LOWEST, F.col("doc")).alias("doc"),
@@ -208,12 +211,13 @@ class Mix:
     def texts(self, docs: DataFrame) -> DataFrame:
         """The mixed documents, with the columns of ``docs``: a row for each
         time the mix uses a document, with the words it takes then.  Unused
-        documents, and those without words, have no row."""
+        documents, and those without words, have no row.  Rows that repeat id,
+        source and text take their other columns from one of them."""
         text_col = self._names[1]
         uses = (
             self.parts()
-            .select("doc", "version", "first", "last", F.explode(F.expr("sequence(1, int(times))")).alias("use"))
-            .groupBy("doc", "version", "use")
+            .select(*DOCUMENT, "first", "last", F.explode(F.expr("sequence(1, int(times))")).alias("use"))
+            .groupBy(*DOCUMENT, "use")
             .agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
         )
         keyed = docs.select(F.struct(*docs.columns).alias("row"), *self._keys()).dropDuplicates(["doc", "version"])
@@ -247,8 +251,8 @@ def _with_starts(documents: DataFrame) -> DataFrame:
     Rows are dealt out in ranges, so even one huge source is spread; sums run
     inside each range, and each range starts from the sums of those before it.
     """
-    ranged = documents.repartitionByRange("source_no", "doc", "version").withColumn("range", F.spark_partition_id()).checkpoint()
-    inside = Window.partitionBy("range", "source_no").orderBy("doc", "version").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = documents.repartitionByRange("source_no", *DOCUMENT).withColumn("range", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy("range", "source_no").orderBy(*DOCUMENT).rowsBetween(Window.unboundedPreceding, -1)
     ranges = Window.partitionBy("source_no").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy("range", "source_no")
@@ -258,13 +262,13 @@ def _with_starts(documents: DataFrame) -> DataFrame:
     return (
         ranged.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
         .join(offsets, ["range", "source_no"])
-        .select("doc", "version", "source_no", "size", (F.col("offset") + F.col("inside")).alias("start"))
+        .select(*DOCUMENT, "source_no", "size", (F.col("offset") + F.col("inside")).alias("start"))
     )
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``<id_col>, size, source_size, target, taken, source`` for every different
-    document of ``docs`` (see :class:`Mix`).
+    """``<id_col>, size, source_size, target, taken, source`` for every row of
+    ``docs`` (see :class:`Mix`), repeated rows and rows with null ids too.
 
     Null texts have no words and none are taken; a null source is a source of
     its own.  The same rows give the same mix, however they are partitioned.

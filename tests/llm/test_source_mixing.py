@@ -92,6 +92,13 @@ def test_blocks_are_used_evenly(spark):
 
 def test_repeated_rows_and_empty_table(spark):
     rows = [(1, "a b", "s", "x", 1.0)] * 3 + [(1, "c d e", "s", "x", 1.0)]
-    assert sorted(r["size"] for r in mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()) == [2, 3]
+    rows += [(None, "e f", "s", "x", 1.0)] * 2
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mix = Mix(docs)
+    got = mix.taken().collect()
+    assert sorted(r["size"] for r in got) == [2, 2, 2, 2, 2, 3] and {r["source_size"] for r in got} == {13}
+    assert all(r["taken"] <= 2 * r["size"] for r in got)
+    # the words of the texts are those taken, repeats included
+    assert sum(len(r["text"].split()) for r in mix.texts(docs).collect()) == sum(r["taken"] for r in got)
     empty = spark.createDataFrame([], SCHEMA)
     assert mix_sources(empty).collect() == [] and Mix(empty).texts(empty).collect() == []
