@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,19 +22,38 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("timestampFormat", TIMESTAMP_FORMAT).json(path)
 
 
+def _append(text: bytearray, objects: pa.Array) -> None:
+    """Add ``objects`` to the open JSON array ``text``."""
+    if len(objects):
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(objects)], pa.int32()), objects), ",")
+        text += b"," if text else b"["
+        text += joined[0].as_buffer()
+
+
+def _closed(text: bytearray) -> pa.RecordBatch:
+    """One row with the finished array, which is not copied."""
+    text += b"]"
+    ends = pa.array([0, len(text)], pa.int32()).buffers()[1]
+    return pa.record_batch([pa.StringArray.from_buffers(1, ends, pa.py_buffer(text))], ["value"])
+
+
 def _pack_arrays(array_chars: int):
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: list[str] = []
-        size = 0
-        for pdf in batches:
-            for text in pdf["j"]:
-                pending.append(text)
-                size += len(text)
+    """Joins objects as UTF-8 in one buffer; as Python strings they would take up
+    to four bytes for each character, several times over."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text, size = bytearray(), 0
+        for batch in batches:
+            objects, begin = batch.column(0), 0
+            for end, chars in enumerate(pc.utf8_length(objects).to_pylist(), 1):
+                size += chars
                 if size >= array_chars:
-                    yield pd.DataFrame({"value": ["[" + ",".join(pending) + "]"]})
-                    pending, size = [], 0
-        if pending:
-            yield pd.DataFrame({"value": ["[" + ",".join(pending) + "]"]})
+                    _append(text, objects[begin:end])
+                    yield _closed(text)
+                    text, size, begin = bytearray(), 0, end
+            _append(text, objects[begin:])
+        if text:
+            yield _closed(text)
 
     return pack
 
@@ -49,7 +69,7 @@ def write_json_arrays(df: DataFrame, path: str, array_chars: int = 64_000_000) -
     objects = df.select(
         F.to_json(F.struct(*df.columns), {"timestampFormat": TIMESTAMP_FORMAT}).alias("j")
     )
-    arrays = objects.mapInPandas(_pack_arrays(array_chars), "value string")
+    arrays = objects.mapInArrow(_pack_arrays(array_chars), "value string")
     arrays.write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)
 
 

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pyspark.sql.functions as F
 import pytest
 
@@ -63,6 +65,20 @@ def test_rank_lines_single_file(spark, scratch):
 SCHEMA = "id bigint, name string, note string, at timestamp"
 
 
+def test_json_arrays_are_packed_in_little_more_memory_than_their_text():
+    # one character beyond the basic plane makes a Python string take four bytes for each
+    objects = pa.array(['{"a":"' + "x" * 1000 + '\U0001f600"}'] * 1000)
+    batches = (pa.record_batch([objects], ["j"]) for _ in range(20))
+    tracemalloc.start()
+    try:
+        sizes = [batch.nbytes for batch in json_files._pack_arrays(5_000_000)(batches)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(sizes) == 5 and sum(sizes) > 20_000 * 1000
+    assert peak < 3 * max(sizes)
+
+
 def test_json_arrays_and_lines_round_trip(spark, scratch):
     # made-up rows with nulls, empty text, emoji and microsecond times
     at = dt.datetime(2026, 3, 1, 12, 30, 45, 123456)
