@@ -97,11 +97,20 @@ def _with_entries(adjacency: DataFrame) -> DataFrame:
 # Rows are repeated in blocks of so many, so that no row ever holds an array as
 # long as its node's number of lines.
 REPEAT_BLOCK = 10_000
+# Rows to be repeated more often than this are dealt out to all tasks first.
+REPEATS_IN_PLACE = 100
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
-    """Each row as often as its ``entries`` says."""
-    blocks = rows.withColumn("_from", F.explode(F.expr(f"sequence(0L, entries - 1, {REPEAT_BLOCK}L)")))
+    """Each row as often as its ``entries`` says.
+
+    A node with m lines has m rows for each of them, which grow with the square of
+    m and would all come from the one task that holds the node.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    from_block = F.explode(F.expr(f"sequence(0L, entries - 1, {REPEAT_BLOCK}L)"))
+    many = rows.where(F.col("entries") > REPEATS_IN_PLACE).withColumn("_from", from_block).repartition(tasks)
+    blocks = rows.where(F.col("entries") <= REPEATS_IN_PLACE).withColumn("_from", F.lit(0).cast("bigint")).unionByName(many)
     here = F.least(F.lit(REPEAT_BLOCK), F.col("entries") - F.col("_from")).cast("int")
     return blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0).cast("byte"), here))).drop("_from", "_copy")
 

@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import graph as g
 from tessera.operators import pagerank as pr
@@ -300,3 +301,13 @@ def test_first_round_jobs_leave_no_cached_table(spark, data_dir):
     for job in (links.rank_inflow, links.rank_step, links.rank_join, links.rank_contributions):
         job(spark, os.path.join(data_dir, "sf0.001")).count()
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+@pytest.mark.parametrize("job", [links.rank_join, links.rank_contributions])
+def test_rows_of_a_node_with_many_lines_come_from_many_tasks(spark, tmp_path, job):
+    lines = [(i, "f", f"a x{i}") for i in range(300)] + [(300, "f", "b a"), (301, "f", "b a")]
+    table = spark.createDataFrame(lines, "line_id long, source_file string, line string")
+    table.coalesce(1).write.parquet(str(tmp_path / "link_lines.parquet"))
+    made = [r["count"] for r in job(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 300 * 300 + 2 * 2
+    assert max(made) < sum(made) / 4
