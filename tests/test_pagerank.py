@@ -311,3 +311,11 @@ def test_rows_of_a_node_with_many_lines_come_from_many_tasks(spark, tmp_path, jo
     made = [r["count"] for r in job(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(made) == 300 * 300 + 2 * 2
     assert max(made) < sum(made) / 4
+
+
+def test_a_saved_round_holds_one_number_for_each_node(spark, scratch):
+    lines = [f"https://example.com/page/{i} https://example.com/page/{i * 7 % 20_000}" for i in range(20_000)]
+    run(spark, scratch, lines, rounds=2)
+    (attempt,) = os.listdir(folder := os.path.join(scratch, "run", "rounds", "round=2"))
+    files = [os.path.join(folder, attempt, name) for name in os.listdir(os.path.join(folder, attempt)) if name.startswith("part-")]
+    assert sum(map(os.path.getsize, files)) < 12 * 20_000
