@@ -26,6 +26,8 @@ from tessera.operators.skew import join_group_values
 ROUNDS_PER_SAVE = 5
 # 2^11 registers estimate a number within 2.3% (standard error).
 SKETCH_SIZE = 11
+# So many of the most linked pages have their sketches (2 kB at most) sent to all tasks.
+HUBS = 10_000
 
 
 def saved(df: DataFrame, name: str, measure: Column | None = None, path: str | None = None) -> tuple[DataFrame, object]:
@@ -301,11 +303,28 @@ def within_clicks(graph: PageGraph, clicks: int = 3) -> DataFrame:
     reached from the page by following at most ``clicks`` links.  Each round
     merges the sketches of the pages that a page links to."""
     itself = graph.pages.select(F.col("id").alias("src"), F.col("id").alias("dst"))
-    steps = graph.links.unionByName(itself)
-    reach = graph.pages.groupBy(F.col("id").alias("dst")).agg(F.hll_sketch_agg("id", SKETCH_SIZE).alias("reach"))
-    for _ in range(clicks):
-        merged = join_group_values(steps, reach, ["dst"]).groupBy("src").agg(F.hll_union_agg("reach").alias("reach"))
-        reach, _ = saved(merged.withColumnRenamed("src", "dst"), "pages-within-clicks")
-    return graph.for_all_pages(
-        reach.withColumnRenamed("dst", "id"), F.hll_sketch_estimate("reach").cast("double").alias("reached")
-    )
+    own, nearest = [
+        pairs.groupBy("src").agg(F.hll_sketch_agg("dst", SKETCH_SIZE).alias("reach")) for pairs in (itself, graph.links.unionByName(itself))
+    ]
+    reach = nearest if clicks else own
+    for _ in range(1, clicks):
+        reach, _ = saved(reach, "pages-within-clicks")
+        reach = _one_click_more(graph, reach, own)
+    reached = F.hll_sketch_estimate("reach").cast("double").alias("reached")
+    numbers, _ = saved(reach.select(F.col("src").alias("id"), reached), "pages-reached")
+    return graph.for_all_pages(numbers, "reached")
+
+
+def _one_click_more(graph: PageGraph, reach: DataFrame, own: DataFrame) -> DataFrame:
+    """``src, reach``: a sketch of just the page merged with those of the pages that it
+    links to.  The most linked pages have many links and large sketches, so theirs
+    go to every task once and not to each page that links there."""
+    beyond = reach.withColumnRenamed("src", "dst")
+    to_hub = F.col("dst") <= HUBS
+    # none of the other pages has so many links that one task would have most of them
+    others = graph.links.where(~to_hub).join(beyond.where(~to_hub), "dst").select("src", "reach")
+    merged = own.unionByName(others).groupBy("src").agg(F.hll_union_agg("reach").alias("reach"))
+    hubs = graph.links.where(to_hub).repartition("src").join(F.broadcast(beyond.where(to_hub)), "dst")
+    hubs = hubs.groupBy("src").agg(F.hll_union_agg("reach").alias("hubs"))
+    both = F.when(F.col("hubs").isNull(), F.col("reach")).otherwise(F.hll_union("reach", "hubs"))
+    return merged.join(hubs, "src", "left").select("src", both.alias("reach"))
